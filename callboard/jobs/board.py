@@ -11,6 +11,7 @@ from callboard.operators import collect as collect_ops
 from callboard.operators import evict as evict_ops
 from callboard.operators import merge as merge_ops
 from callboard.operators.versions import latest_calls
+from callboard.plans import replay, resume
 from callboard.plans.cycle import board_changes, empty_board, key_audit, refresh
 from callboard.sources.schemas import AGENCY_EVENT
 from callboard.sources.snapshots import load_board, publish_board
@@ -136,3 +137,35 @@ def board_diff(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRE
 def board_key_audit(spark: SparkSession, location: str) -> DataFrame:
     """Keys of the stored board held by more than one row."""
     return key_audit(read_board(spark, location))
+
+
+# Replay, backfill and resume.
+
+MORNING = datetime(2026, 3, 14, 9, 0, 0)
+HALF_PAST_NOON = datetime(2026, 3, 14, 12, 30, 0)
+
+
+def board_replay(spark: SparkSession, location: str, first_tick: datetime = MORNING, last_tick: datetime = NOON,
+                 config: BoardConfig = BoardConfig()) -> DataFrame:
+    """The board that two-minute refreshes from an empty start leave at ``last_tick``, in one pass."""
+    return replay.replay_board(read_sources(spark, location), first_tick, last_tick, config)
+
+
+def board_size_by_tick(spark: SparkSession, location: str, first_tick: datetime = MORNING,
+                       last_tick: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Board size, comment coverage and count coverage after every tick of a replay."""
+    return replay.board_size_by_tick(read_sources(spark, location), first_tick, last_tick, config)
+
+
+def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST_NOON,
+                 published_at: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Restart after a stop: from the newest published board, run every missed tick in order.
+
+    The stored board is taken as published at ``published_at``. Each missed
+    tick refreshes the newest complete snapshot over the sources as of that
+    tick and publishes a new snapshot, so a crash part-way resumes from the
+    last finished tick.
+    """
+    root = run_dir(spark, "board_resume")
+    publish_board(read_board(spark, location), root, published_at)
+    return resume.resume_board(spark, read_sources(spark, location), root, as_of, config)
