@@ -14,9 +14,21 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+#: Jobs that return estimates: their SQL states the exact answer the estimate must stay close to.
+ESTIMATES = frozenset(
+    {
+        "approx_distinct_units_hourly",
+        "approx_distinct_locations_by_zone",
+        "close_duration_quantiles",
+        "response_time_quantiles",
+    }
+)
+
+
+def available(include_estimates: bool = False) -> list[str]:
+    """Names of the jobs whose reference SQL states their exact result."""
+    names = (p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(n for n in names if include_estimates or n not in ESTIMATES)
 
 
 def reference_sql(name: str) -> str:

@@ -40,3 +40,19 @@ hb AS (
          NULLIF(xstreet2, '') AS xstreet2, esz, NULLIF(comments, '') AS comments, unit_count
   FROM hot_board
 ),
+aet AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(ad_ts, 1, 14), '[0-9]{14}') THEN try_strptime(substr(ad_ts, 1, 14), '%Y%m%d%H%M%S') END AS entered, CASE WHEN regexp_full_match(substr(udts, 1, 14), '[0-9]{14}') THEN try_strptime(substr(udts, 1, 14), '%Y%m%d%H%M%S') END AS updated, CASE WHEN regexp_full_match(substr(xdts, 1, 14), '[0-9]{14}') THEN try_strptime(substr(xdts, 1, 14), '%Y%m%d%H%M%S') END AS closed FROM ae
+),
+lv AS (
+  SELECT * FROM (SELECT DISTINCT * FROM aet)
+  QUALIFY row_number() OVER (
+    PARTITION BY eid, num_1, ad_ts
+    ORDER BY udts DESC NULLS LAST, ag_id DESC NULLS LAST, tycod DESC NULLS LAST, sub_tycod DESC NULLS LAST,
+             xdts DESC NULLS LAST, esz DESC NULLS LAST) = 1
+),
+evt AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(cdts, 1, 14), '[0-9]{14}') THEN try_strptime(substr(cdts, 1, 14), '%Y%m%d%H%M%S') END AS written FROM evk
+),
+uht AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(status_ts, 1, 14), '[0-9]{14}') THEN try_strptime(substr(status_ts, 1, 14), '%Y%m%d%H%M%S') END AS status_at FROM uh
+),
