@@ -28,6 +28,10 @@ NOISE_PATTERNS: tuple[str, ...] = (
     r"\*{2} Event held for [0-9]{2} minutes",
 )
 
+# For each pattern above, in the same order, text that every match contains: a
+# cheap substring test that rules a line out before the regex runs.
+NOISE_GUARDS: tuple[str, ...] = (":", "/", "DOR RESPONSE", "---", "**", "LICENSE:", "***", "Field Event", "** Event held for ")
+
 #: The comment class of ordinary remarks; other classes never reach the board.
 ORDINARY_COMMENT = 0
 
@@ -36,19 +40,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def guarded_search(comm: Column, i: int, patterns: tuple[str, ...]) -> Column:
+    """Pattern ``i`` (0-based) searched in ``comm``, behind its substring guard for the shipped patterns."""
+    found = comm.rlike(patterns[i])
+    if patterns is NOISE_PATTERNS:
+        return comm.contains(NOISE_GUARDS[i]) & found
+    return found
+
+
 def noise_pattern(comm: Column | str, patterns: tuple[str, ...] = NOISE_PATTERNS) -> Column:
     """The 1-based number of the first pattern that matches, NULL if none or NULL text."""
     comm = _col(comm)
     expr = None
-    for i, p in enumerate(patterns, start=1):
-        expr = F.when(comm.rlike(p), F.lit(i)) if expr is None else expr.when(comm.rlike(p), F.lit(i))
+    for i in range(len(patterns)):
+        hit = guarded_search(comm, i, patterns)
+        expr = F.when(hit, F.lit(i + 1)) if expr is None else expr.when(hit, F.lit(i + 1))
     return expr.cast("int")
 
 
 def matches_any(comm: Column | str, patterns: tuple[str, ...] = NOISE_PATTERNS) -> Column:
-    """True when some pattern matches; NULL for NULL text (so a filter drops it)."""
+    """True when some pattern matches; NULL for NULL text (so a filter drops it).
+
+    Each pattern is its own search, OR-ed: Java's regex engine finds literal
+    parts such as ``LICENSE:`` with a fast scan, which one combined
+    alternation would defeat.
+    """
     comm = _col(comm)
-    return comm.rlike("|".join(f"(?:{p})" for p in patterns))
+    out = None
+    for i in range(len(patterns)):
+        hit = guarded_search(comm, i, patterns)
+        out = hit if out is None else out | hit
+    return out
 
 
 def is_kept_line(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.noise import NOISE_PATTERNS, is_kept_line, noise_pattern
+from callboard.functions.noise import NOISE_PATTERNS, guarded_search, is_kept_line, noise_pattern
 from callboard.functions.stamps import seconds_between, stamp_time
 from callboard.operators.collect import LINE_ORDER, kept_lines
 from callboard.operators.ordered import first_rows, ordered_lines
@@ -49,7 +49,7 @@ def ordered_comment_digest(evcom: DataFrame, sep: str = " ", max_chars: int = 60
 
 def noise_pattern_stats(evcom: DataFrame, patterns: tuple[str, ...] = NOISE_PATTERNS) -> DataFrame:
     """Per pattern: lines it matches, lines where it is the first match, lines it alone matches."""
-    hits = [F.coalesce(F.col("comm").rlike(p), F.lit(False)).cast("int") for p in patterns]
+    hits = [F.coalesce(guarded_search(F.col("comm"), i, patterns), F.lit(False)).cast("int") for i in range(len(patterns))]
     total = sum(hits[1:], hits[0])
     first = noise_pattern("comm", patterns)
     sums = []

@@ -37,9 +37,23 @@ def read_raw(spark: SparkSession, location: str, name: str, schema: StructType |
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives in many splits and is left alone; a small one that
+    sits in a single file or row group would otherwise run every per-row step
+    (noise patterns, stamp parsing) in one task. Checking the partition count
+    only plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A table with its declared schema and empty strings read as NULL."""
-    return blank_to_null(read_raw(spark, location, name, schema))
+    """A table with its declared schema, empty strings read as NULL, spread over the cores when small."""
+    return blank_to_null(spread(read_raw(spark, location, name, schema)))
 
 
 @dataclass(frozen=True)
