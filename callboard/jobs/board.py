@@ -18,6 +18,7 @@ from callboard.sources.snapshots import load_board, publish_board
 from callboard.sources.staging import StagingArea
 from callboard.sources.tables import read_board, read_sources, read_table
 from callboard.sources.workspace import run_dir
+from callboard.functions.stamps import cutoff_text
 
 NOON = datetime(2026, 3, 14, 12, 0, 0)
 FIRST_REFRESH_AFTER_NOON = datetime(2026, 3, 14, 12, 2, 0)
@@ -28,52 +29,63 @@ def _staged(spark: SparkSession, purpose: str, name: str, df: DataFrame) -> Data
     return StagingArea(spark, run_dir(spark, purpose)).fill(name, df)
 
 
+def _recent_sources(spark: SparkSession, location: str, as_of: datetime, window_min: float):
+    """The sources with only the calls a window of ``window_min`` minutes ending at ``as_of`` can use."""
+    return read_sources(spark, location, entered_after=cutoff_text(as_of, window_min))
+
+
 def recent_calls(spark: SparkSession, location: str, as_of: datetime = NOON, lookback_min: float = 8) -> DataFrame:
     """Agency call rows entered inside the lookback window, as a refresh sees them."""
-    return collect_ops.recent_calls(read_table(spark, location, "agency_event"), as_of, lookback_min)
+    return collect_ops.recent_calls(_recent_sources(spark, location, as_of, lookback_min).agency_event, as_of,
+                                    lookback_min)
 
 
 def collect_calls(spark: SparkSession, location: str, as_of: datetime = NOON, lookback_min: float = 8) -> DataFrame:
     """Staged calls: recent calls with their address, closed calls included."""
-    src = read_sources(spark, location)
-    calls = collect_ops.collect_calls(src.agency_event, src.common_event, as_of, lookback_min)
+    src = _recent_sources(spark, location, as_of, lookback_min)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, lookback_min)
+    calls = collect_ops.collect_calls(src.agency_event, collect_ops.within_range(src.common_event, bounds), as_of,
+                                      lookback_min)
     return _staged(spark, "collect_calls", "calls", calls)
 
 
 def collect_comments(spark: SparkSession, location: str, as_of: datetime = NOON, lookback_min: float = 8,
                      sep: str = " ", max_chars: int = 4000) -> DataFrame:
     """Staged comments: each recent call's cleaned, ordered, capped comment text."""
-    src = read_sources(spark, location)
-    comments = collect_ops.collect_comments(src.agency_event, src.evcom, as_of, lookback_min, sep=sep,
-                                            max_chars=max_chars)
+    src = _recent_sources(spark, location, as_of, lookback_min)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, lookback_min)
+    comments = collect_ops.collect_comments(src.agency_event, collect_ops.within_range(src.evcom, bounds), as_of,
+                                            lookback_min, sep=sep, max_chars=max_chars)
     return _staged(spark, "collect_comments", "comments", comments)
 
 
 def collect_unit_counts(spark: SparkSession, location: str, as_of: datetime = NOON, lookback_min: float = 25,
                         status: str = "AR") -> DataFrame:
     """Staged counts: distinct arrived units per recent call and agency."""
-    src = read_sources(spark, location)
-    counts = collect_ops.collect_unit_counts(src.agency_event, src.un_hi, as_of, lookback_min, status)
+    src = _recent_sources(spark, location, as_of, lookback_min)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, lookback_min)
+    counts = collect_ops.collect_unit_counts(src.agency_event, collect_ops.within_range(src.un_hi, bounds), as_of,
+                                             lookback_min, status)
     return _staged(spark, "collect_unit_counts", "counts", counts)
 
 
 def upsert_calls(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board after upserting the calls collected at ``as_of``."""
-    src = read_sources(spark, location)
+    src = _recent_sources(spark, location, as_of, 8)
     calls = collect_ops.collect_calls(src.agency_event, src.common_event, as_of)
     return merge_ops.upsert_calls(read_board(spark, location), calls)
 
 
 def merge_comments(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board with comments replaced from the text collected at ``as_of``."""
-    src = read_sources(spark, location)
+    src = _recent_sources(spark, location, as_of, 8)
     comments = collect_ops.collect_comments(src.agency_event, src.evcom, as_of)
     return merge_ops.merge_comments(read_board(spark, location), comments)
 
 
 def merge_unit_counts(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board with unit counts replaced from the counts collected at ``as_of``."""
-    src = read_sources(spark, location)
+    src = _recent_sources(spark, location, as_of, 25)
     counts = collect_ops.collect_unit_counts(src.agency_event, src.un_hi, as_of)
     return merge_ops.merge_unit_counts(read_board(spark, location), counts)
 
@@ -93,11 +105,15 @@ def latest_call_versions(spark: SparkSession, location: str) -> DataFrame:
     return latest_calls(read_table(spark, location, "agency_event", AGENCY_EVENT))
 
 
+def _refresh_sources(spark: SparkSession, location: str, as_of: datetime, config: BoardConfig):
+    return _recent_sources(spark, location, as_of, max(config.lookback_min, config.unit_lookback_min))
+
+
 def _refresh_and_publish(spark: SparkSession, location: str, board: DataFrame, as_of: datetime,
                          purpose: str, config: BoardConfig) -> DataFrame:
     root = run_dir(spark, purpose)
     staging = StagingArea(spark, f"{root}/staging")
-    new_board = refresh(board, read_sources(spark, location), as_of, config, staging)
+    new_board = refresh(board, _refresh_sources(spark, location, as_of, config), as_of, config, staging)
     try:
         publish_board(new_board, f"{root}/snapshots", as_of)
     finally:
@@ -121,7 +137,7 @@ def board_snapshot_publish(spark: SparkSession, location: str, as_of: datetime =
                            config: BoardConfig = BoardConfig()) -> DataFrame:
     """Refresh, publish as the snapshot of ``as_of`` and load the newest complete snapshot."""
     root = run_dir(spark, "board_snapshot_publish")
-    new_board = refresh(read_board(spark, location), read_sources(spark, location), as_of, config)
+    new_board = refresh(read_board(spark, location), _refresh_sources(spark, location, as_of, config), as_of, config)
     publish_board(new_board, root, as_of)
     return load_board(spark, root, as_of)
 
@@ -130,7 +146,7 @@ def board_diff(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRE
                config: BoardConfig = BoardConfig()) -> DataFrame:
     """Keys added, removed or changed by one refresh of the stored board."""
     old = read_board(spark, location)
-    new = refresh(old, read_sources(spark, location), as_of, config)
+    new = refresh(old, _refresh_sources(spark, location, as_of, config), as_of, config)
     return board_changes(old, new)
 
 

@@ -94,14 +94,40 @@ def collect_unit_counts(
     )
 
 
+def incident_range(agency_event: DataFrame, as_of: datetime, lookback_min: float) -> tuple[int, int] | None:
+    """The smallest and largest eid among calls entered in the lookback window (one small job).
+
+    None when no call is recent.
+    """
+    row = recent_calls(agency_event, as_of, lookback_min).agg(F.min("eid"), F.max("eid")).collect()[0]
+    return None if row[0] is None else (row[0], row[1])
+
+
+def within_range(df: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
+    """Rows whose eid lies in ``bounds`` (none when ``bounds`` is None).
+
+    The range is a plain column predicate, so it reaches the parquet scan and
+    skips row groups whose eid statistics lie outside it; where incident ids
+    grow with time, a refresh then reads only the recent part of the comment,
+    status and location tables instead of their whole history.
+    """
+    if bounds is None:
+        return df.where(F.lit(False))
+    return df.where(F.col("eid").between(F.lit(bounds[0]), F.lit(bounds[1])))
+
+
 def collect_all(sources, as_of: datetime, config: BoardConfig = BoardConfig()):
-    """The three staged results of one refresh: calls, comments, counts."""
-    calls = collect_calls(sources.agency_event, sources.common_event, as_of, config.lookback_min)
+    """The three staged results of one refresh: calls, comments, counts.
+
+    The incident tables are first narrowed to the eid range of the calls in
+    the longer (unit) window; the joins that follow decide exactly which rows count.
+    """
+    bounds = incident_range(sources.agency_event, as_of, max(config.lookback_min, config.unit_lookback_min))
+    common_event, evcom, un_hi = (within_range(t, bounds) for t in (sources.common_event, sources.evcom, sources.un_hi))
+    calls = collect_calls(sources.agency_event, common_event, as_of, config.lookback_min)
     comments = collect_comments(
-        sources.agency_event, sources.evcom, as_of, config.lookback_min,
+        sources.agency_event, evcom, as_of, config.lookback_min,
         sep=config.separator, max_chars=config.max_chars,
     )
-    counts = collect_unit_counts(
-        sources.agency_event, sources.un_hi, as_of, config.unit_lookback_min, config.arrived_status
-    )
+    counts = collect_unit_counts(sources.agency_event, un_hi, as_of, config.unit_lookback_min, config.arrived_status)
     return calls, comments, counts

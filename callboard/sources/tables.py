@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -51,9 +51,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A table with its declared schema, empty strings read as NULL, spread over the cores when small."""
-    return blank_to_null(spread(read_raw(spark, location, name, schema)))
+def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None,
+               raw_filter: Column | None = None) -> DataFrame:
+    """A table with its declared schema, empty strings read as NULL, spread over the cores when small.
+
+    ``raw_filter`` applies to the stored values before empty strings become
+    NULL, so a plain column comparison reaches the parquet scan as a pushed
+    filter (a comparison on the NULL-for-empty projection cannot).
+    """
+    raw = read_raw(spark, location, name, schema)
+    if raw_filter is not None:
+        raw = raw.where(raw_filter)
+    return blank_to_null(spread(raw))
 
 
 @dataclass(frozen=True)
@@ -66,9 +75,18 @@ class Sources:
     un_hi: DataFrame
 
 
-def read_sources(spark: SparkSession, location: str) -> Sources:
-    """The four sources from parquet, blanks read as NULL."""
-    return Sources(*(read_table(spark, location, n) for n in ("agency_event", "common_event", "evcom", "un_hi")))
+def read_sources(spark: SparkSession, location: str, entered_after: str | None = None) -> Sources:
+    """The four sources from parquet, blanks read as NULL.
+
+    ``entered_after`` (a stamp) keeps only calls whose ``ad_ts`` sorts above
+    it, tested on the stored text inside the scan; a refresh passes the cutoff
+    of its widest window, which selects exactly the calls it can use.
+    """
+    calls_filter = None if entered_after is None else F.col("ad_ts") > F.lit(entered_after)
+    return Sources(
+        read_table(spark, location, "agency_event", raw_filter=calls_filter),
+        *(read_table(spark, location, n) for n in ("common_event", "evcom", "un_hi")),
+    )
 
 
 def read_board(spark: SparkSession, location: str, name: str = "hot_board") -> DataFrame:
