@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from callboard.sources.snapshots import load_board, publish_board
 from callboard.sources.staging import StagingArea
 from callboard.sources.tables import read_board, read_sources, read_table
 from callboard.sources.workspace import run_dir
-from callboard.functions.stamps import cutoff_text
+from callboard.functions.stamps import cutoff_text, stamp_text
 
 NOON = datetime(2026, 3, 14, 12, 0, 0)
 FIRST_REFRESH_AFTER_NOON = datetime(2026, 3, 14, 12, 2, 0)
@@ -161,16 +161,26 @@ MORNING = datetime(2026, 3, 14, 9, 0, 0)
 HALF_PAST_NOON = datetime(2026, 3, 14, 12, 30, 0)
 
 
+def _replay_sources(spark: SparkSession, location: str, first: datetime, last: datetime, config: BoardConfig):
+    """Sources holding only the calls a replay from ``first`` to ``last`` can use, bounded inside the scan."""
+    window = max(config.lookback_min, config.unit_lookback_min)
+    after = cutoff_text(first, window + config.tick_s / 60 + 1)
+    before = stamp_text(last + timedelta(seconds=1))
+    return read_sources(spark, location, entered_after=after, entered_before=before)
+
+
 def board_replay(spark: SparkSession, location: str, first_tick: datetime = MORNING, last_tick: datetime = NOON,
                  config: BoardConfig = BoardConfig()) -> DataFrame:
     """The board that two-minute refreshes from an empty start leave at ``last_tick``, in one pass."""
-    return replay.replay_board(read_sources(spark, location), first_tick, last_tick, config)
+    return replay.replay_board(_replay_sources(spark, location, first_tick, last_tick, config), first_tick, last_tick,
+                               config)
 
 
 def board_size_by_tick(spark: SparkSession, location: str, first_tick: datetime = MORNING,
                        last_tick: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
     """Board size, comment coverage and count coverage after every tick of a replay."""
-    return replay.board_size_by_tick(read_sources(spark, location), first_tick, last_tick, config)
+    return replay.board_size_by_tick(_replay_sources(spark, location, first_tick, last_tick, config), first_tick,
+                                     last_tick, config)
 
 
 def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST_NOON,
@@ -184,4 +194,4 @@ def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST
     """
     root = run_dir(spark, "board_resume")
     publish_board(read_board(spark, location), root, published_at)
-    return resume.resume_board(spark, read_sources(spark, location), root, as_of, config)
+    return resume.resume_board(spark, lambda tick: _refresh_sources(spark, location, tick, config), root, as_of, config)

@@ -56,6 +56,22 @@ def _tick_text(first: datetime, idx: Column, tick_s: int) -> Column:
     return time_text(_tick_time(first, idx, tick_s))
 
 
+def replay_slice(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> Sources:
+    """Only what a replay from ``first`` to ``last`` can use: calls entered from the start of
+    the longest window before ``first`` up to ``last``, and the other tables cut to the eid
+    range of those calls (one small job computes the range; the predicate reaches the scans)."""
+    window = max(config.lookback_min, config.unit_lookback_min)
+    lo = stamp_text(first - timedelta(minutes=window, seconds=config.tick_s))
+    hi = stamp_text(last)
+    calls = sources.agency_event.where((stamp_prefix("ad_ts") >= F.lit(lo)) & (stamp_prefix("ad_ts") <= F.lit(hi)))
+    bounds = calls.agg(F.min("eid"), F.max("eid")).collect()[0]
+    if bounds[0] is None:
+        keep = F.lit(False)
+    else:
+        keep = F.col("eid").between(F.lit(bounds[0]), F.lit(bounds[1]))
+    return Sources(calls, sources.common_event.where(keep), sources.evcom.where(keep), sources.un_hi.where(keep))
+
+
 def sources_as_of(sources: Sources, tick: datetime) -> Sources:
     """The sources as a refresh at ``tick`` sees them.
 
@@ -223,6 +239,7 @@ def _board_rows(states: DataFrame, *leading: Column) -> DataFrame:
 
 def replay_board(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
     """The board after the refresh at ``last``, starting from an empty board at ``first``."""
+    sources = replay_slice(sources, first, last, config)
     states = replay_states(sources, first, last, config)
     final = states.where(F.col("i") == F.col("i_last"))
     cutoff = stamp_text(last - timedelta(minutes=config.retention_min))
@@ -238,6 +255,7 @@ def boards_by_tick(
     A call contributes at most one row per tick for as long as it is on the
     board, bounded by the retention.
     """
+    sources = replay_slice(sources, first, last, config)
     states = replay_states(sources, first, last, config)
     n = tick_count(first, last, config.tick_s)
     i_from = 0 if from_tick is None else int((from_tick - first).total_seconds()) // config.tick_s
@@ -263,6 +281,7 @@ def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config
     window its last state holds until it expires, which is added as a +1/-1
     pair over the tick grid instead of one row per held tick.
     """
+    sources = replay_slice(sources, first, last, config)
     states = replay_states(sources, first, last, config)
     n = tick_count(first, last, config.tick_s)
     measures = ("board_rows", "with_comments", "with_count")

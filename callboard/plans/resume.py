@@ -9,6 +9,7 @@ would never be collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,20 @@ def missed_ticks(last_done: datetime, until: datetime, tick_s: int) -> list[date
     return ticks
 
 
-def resume_board(spark: SparkSession, sources: Sources, root: str, until: datetime,
+def resume_board(spark: SparkSession, sources: Sources | Callable[[datetime], Sources], root: str, until: datetime,
                  config: BoardConfig = BoardConfig()) -> DataFrame:
-    """Run each tick after the newest complete snapshot under ``root`` up to ``until``; return the last board."""
+    """Run each tick after the newest complete snapshot under ``root`` up to ``until``; return the last board.
+
+    ``sources`` is either the sources or a function giving, for a tick, the
+    sources a refresh at that tick may use (so each tick can read only its
+    recent slice); either way each tick sees them as of that tick.
+    """
     labels = [x for x in complete_snapshots(spark, root) if x <= stamp_text(until)]
     if not labels:
         raise ValueError(f"no complete board snapshot under {root}")
     last_done = datetime.strptime(labels[-1], "%Y%m%d%H%M%S")
     for tick in missed_ticks(last_done, until, config.tick_s):
         board = load_board(spark, root, tick)
-        publish_board(refresh(board, sources_as_of(sources, tick), tick, config), root, tick)
+        current = sources(tick) if callable(sources) else sources
+        publish_board(refresh(board, sources_as_of(current, tick), tick, config), root, tick)
     return load_board(spark, root, until)

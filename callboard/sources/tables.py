@@ -75,14 +75,21 @@ class Sources:
     un_hi: DataFrame
 
 
-def read_sources(spark: SparkSession, location: str, entered_after: str | None = None) -> Sources:
+def read_sources(spark: SparkSession, location: str, entered_after: str | None = None,
+                 entered_before: str | None = None) -> Sources:
     """The four sources from parquet, blanks read as NULL.
 
-    ``entered_after`` (a stamp) keeps only calls whose ``ad_ts`` sorts above
-    it, tested on the stored text inside the scan; a refresh passes the cutoff
-    of its widest window, which selects exactly the calls it can use.
+    ``entered_after`` / ``entered_before`` (stamps) keep only calls whose
+    ``ad_ts`` sorts above / below them, tested on the stored text inside the
+    scan; a refresh passes the cutoff of its widest window, which selects
+    exactly the calls it can use.
     """
-    calls_filter = None if entered_after is None else F.col("ad_ts") > F.lit(entered_after)
+    calls_filter = None
+    if entered_after is not None:
+        calls_filter = F.col("ad_ts") > F.lit(entered_after)
+    if entered_before is not None:
+        below = F.col("ad_ts") < F.lit(entered_before)
+        calls_filter = below if calls_filter is None else calls_filter & below
     return Sources(
         read_table(spark, location, "agency_event", raw_filter=calls_filter),
         *(read_table(spark, location, n) for n in ("common_event", "evcom", "un_hi")),
