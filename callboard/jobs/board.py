@@ -183,6 +183,13 @@ def board_size_by_tick(spark: SparkSession, location: str, first_tick: datetime
                                      last_tick, config)
 
 
+def board_change_feed(spark: SparkSession, location: str, first_tick: datetime = MORNING,
+                      last_tick: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Per two-minute refresh of a replayed period, the board rows inserted, updated and removed."""
+    return replay.board_change_feed(_replay_sources(spark, location, first_tick, last_tick, config), first_tick,
+                                    last_tick, config)
+
+
 def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST_NOON,
                  published_at: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
     """Restart after a stop: from the newest published board, run every missed tick in order.

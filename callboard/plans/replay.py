@@ -212,20 +212,16 @@ def incident_text(evcom: DataFrame, config: BoardConfig = BoardConfig()) -> Data
 
 
 def _with_comments(rows: DataFrame, evcom: DataFrame, first: datetime, config: BoardConfig) -> DataFrame:
-    """Adds ``comments``: the incident's kept lines visible at tick ``com_i``, joined and capped."""
+    """Adds ``comments``: the incident's kept lines visible at tick ``com_i``, joined and capped.
+
+    Each row meets its incident's capped line array once (a join on eid) and
+    keeps only the joined text.
+    """
     text = incident_text(evcom, config)
-    need = rows.where(F.col("com_i").isNotNull()).select("eid", "com_i").distinct()
     tt = _tick_text(first, F.col("com_i"), config.tick_s)
-    texts = need.join(text, "eid").select(
-        "eid",
-        "com_i",
-        F.substring(
-            F.array_join(F.transform(F.filter("lines", lambda e: e["c14"] <= tt), lambda e: e["comm"]), config.separator),
-            1,
-            config.max_chars,
-        ).alias("comments"),
-    )
-    return rows.join(texts, ["eid", "com_i"], "left")
+    joined = F.array_join(F.transform(F.filter("lines", lambda e: e["c14"] <= tt), lambda e: e["comm"]), config.separator)
+    comments = F.when(F.col("com_i").isNotNull(), F.substring(joined, 1, config.max_chars))
+    return rows.join(text, "eid", "left").withColumn("comments", comments).drop("lines")
 
 
 def _board_rows(states: DataFrame, *leading: Column) -> DataFrame:
@@ -256,7 +252,7 @@ def boards_by_tick(
     board, bounded by the retention.
     """
     sources = replay_slice(sources, first, last, config)
-    states = replay_states(sources, first, last, config)
+    states = _with_comments(replay_states(sources, first, last, config), sources.evcom, first, config)
     n = tick_count(first, last, config.tick_s)
     i_from = 0 if from_tick is None else int((from_tick - first).total_seconds()) // config.tick_s
     retention_ticks = config.retention_min * 60 // config.tick_s + 1
@@ -270,8 +266,7 @@ def boards_by_tick(
     on_board = spans.where(
         (F.col("q") >= i_from) & F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))
     )
-    rows = _with_comments(on_board, sources.evcom, first, config)
-    return _board_rows(rows, qt.alias("tick"))
+    return _board_rows(on_board, qt.alias("tick"))
 
 
 def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
@@ -279,40 +274,98 @@ def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config
 
     Inside its window a call is counted at each of its ticks. After the
     window its last state holds until it expires, which is added as a +1/-1
-    pair over the tick grid instead of one row per held tick.
+    pair over the tick grid instead of one row per held tick. Every state row
+    emits its contributions in one pass, so the state is computed once.
     """
     sources = replay_slice(sources, first, last, config)
     states = replay_states(sources, first, last, config)
     n = tick_count(first, last, config.tick_s)
-    measures = ("board_rows", "with_comments", "with_count")
-    cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("i"), config.tick_s)))
-    flags = [F.lit(1), F.col("com_i").isNotNull().cast("int"), F.col("unit_count").isNotNull().cast("int")]
-    inside = states.where(F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))).select(
-        F.col("i").alias("q"), *[f.alias(m) for f, m in zip(flags, measures)]
-    )
+    cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min),
+                                       _tick_time(first, F.col("i"), config.tick_s)))
+    com = F.col("com_i").isNotNull().cast("int")
+    cnt = F.col("unit_count").isNotNull().cast("int")
+    inside = F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))
     held_from = F.col("i_last") + 1
     held_to = F.least(F.floor((F.col("c") + F.lit(config.retention_min * 60)) / F.lit(config.tick_s)), F.lit(n - 1))
-    held = states.where((F.col("i") == F.col("i_last")) & F.col("present") & (held_from <= held_to))
-    starts = held.select(held_from.alias("q"), *[f.alias(m) for f, m in zip(flags, measures)])
-    ends = held.select((held_to + 1).cast("int").alias("q"), *[(-f).alias(m) for f, m in zip(flags, measures)])
-    deltas = starts.unionByName(ends).groupBy("q").agg(*[F.sum(m).alias(m) for m in measures])
-    direct = inside.groupBy("q").agg(*[F.sum(m).alias(m) for m in measures])
+    held = (F.col("i") == F.col("i_last")) & F.col("present") & (held_from <= held_to)
+
+    def contribution(q, rows, coms, cnts, kind):
+        return F.struct(q.cast("long").alias("q"), F.lit(kind).alias("kind"), rows.alias("rows"),
+                        coms.alias("coms"), cnts.alias("cnts"))
+
+    one = F.lit(1)
+    parts = F.array(
+        F.when(inside, contribution(F.col("i"), one, com, cnt, "at")),
+        F.when(held, contribution(held_from, one, com, cnt, "step")),
+        F.when(held, contribution(held_to + 1, -one, -com, -cnt, "step")),
+    )
+    c = states.select(F.explode(F.filter(parts, lambda x: x.isNotNull())).alias("c")).select("c.*")
+    measures = ("board_rows", "with_comments", "with_count")
+    per_q = c.groupBy("q").agg(
+        *[F.sum(F.when(F.col("kind") == "at", F.col(v)).otherwise(0)).alias(f"at_{m}")
+          for v, m in zip(("rows", "coms", "cnts"), measures)],
+        *[F.sum(F.when(F.col("kind") == "step", F.col(v)).otherwise(0)).alias(f"step_{m}")
+          for v, m in zip(("rows", "coms", "cnts"), measures)],
+    )
     grid = states.sparkSession.range(n).withColumnRenamed("id", "q")
     running = Window.orderBy("q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The grid has one row per tick (bounded by the replayed span), so one ordered window is cheap.
-    per_tick = (
-        grid.join(deltas.withColumnRenamed("board_rows", "d_rows").withColumnRenamed("with_comments", "d_com")
-                  .withColumnRenamed("with_count", "d_cnt"), "q", "left")
-        .join(direct, "q", "left")
-        .select(
-            "q",
-            *[
-                (F.coalesce(F.col(m), F.lit(0)) + F.sum(F.coalesce(F.col(d), F.lit(0))).over(running)).alias(m)
-                for m, d in zip(measures, ("d_rows", "d_com", "d_cnt"))
-            ],
-        )
+    per_tick = grid.join(per_q, "q", "left").select(
+        "q",
+        *[(F.coalesce(F.col(f"at_{m}"), F.lit(0)) + F.sum(F.coalesce(F.col(f"step_{m}"), F.lit(0))).over(running))
+          .alias(m) for m in measures],
     )
     return per_tick.select(
         _tick_text(first, F.col("q"), config.tick_s).alias("tick"),
         *[F.col(m).cast("bigint").alias(m) for m in measures],
     )
+
+
+def board_change_feed(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Per tick, the board rows a refresh inserted, updated or removed.
+
+    Each tick's board is compared with the previous tick's on the call key
+    (NULL equal to NULL; a board replayed from empty holds one row per key).
+    ``row`` columns are the new row for inserted and updated keys and the last
+    row for removed ones; ``changed_columns`` names the updated columns in
+    board order. The first tick is compared with the empty board.
+    """
+    boards = boards_by_tick(sources, first, last, config)
+    key = ["eid", "num_1", "ad_ts"]
+    others = [c for c in BOARD_COLUMNS if c not in key]
+    grid_index = (F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"),
+                                   F.to_timestamp_ntz(F.col("tick"), F.lit("yyyyMMddHHmmss"))) / config.tick_s)
+    n = tick_count(first, last, config.tick_s)
+    cur = boards.select(*key, grid_index.cast("long").alias("q"), F.struct(*others).alias("new"))
+    prev = boards.select(
+        *[F.col(k).alias(f"prev_{k}") for k in key], (grid_index + 1).cast("long").alias("prev_q"),
+        F.struct(*others).alias("old"),
+    ).where(F.col("prev_q") < n)
+    cond = F.col("q") == F.col("prev_q")
+    for k in key:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"prev_{k}"))
+    j = cur.join(prev, cond, "full_outer")
+    diff = F.filter(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others]),
+        lambda x: x.isNotNull(),
+    )
+    change = (
+        F.when(F.col("old").isNull(), F.lit("inserted"))
+        .when(F.col("new").isNull(), F.lit("removed"))
+        .when(F.size(diff) > 0, F.lit("updated"))
+    )
+    side = F.when(F.col("new").isNotNull(), F.col("new")).otherwise(F.col("old"))
+    present = F.col("new").isNotNull()
+    out = j.select(
+        _tick_text(first, F.coalesce(F.col("q"), F.col("prev_q")), config.tick_s).alias("tick"),
+        change.alias("change"),
+        *[F.when(present, F.col(k)).otherwise(F.col(f"prev_{k}")).alias(k) for k in key],
+        side.alias("row"),
+        F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), diff)
+        .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    ).where(F.col("change").isNotNull())
+    return out.select(
+        "tick", "change",
+        *[F.col(c) if c in key else F.col(f"row.{c}").alias(c) for c in BOARD_COLUMNS],
+        "changed_columns",
+    )

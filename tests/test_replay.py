@@ -53,3 +53,30 @@ def test_resume_equals_loop_and_restarts(spark, odd):
     # A later restart continues from the newest complete snapshot.
     got = resume_board(spark, src, root, until).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+
+
+def test_change_feed_replays_the_boards(spark, odd):
+    """Applying each tick's changes to the previous board gives the next board."""
+    from callboard.plans.replay import board_change_feed
+
+    first, last = datetime(2026, 3, 14, 11, 20), datetime(2026, 3, 14, 12, 0)
+    src = read_sources(spark, odd)
+    boards = {}
+    for r in boards_by_tick(src, first, last).collect():
+        boards.setdefault(r.tick, set()).add(tuple(r)[1:])
+    changes = {}
+    for r in board_change_feed(src, first, last).collect():
+        changes.setdefault(r.tick, []).append(r)
+    board, t = {}, first
+    while t <= last:
+        tick = t.strftime("%Y%m%d%H%M%S")
+        for c in changes.get(tick, []):
+            k = (c.eid, c.num_1, c.ad_ts)
+            if c.change == "removed":
+                assert k in board
+                del board[k]
+            else:
+                assert (k in board) == (c.change == "updated")
+                board[k] = tuple(c)[2:-1]
+        assert set(board.values()) == boards.get(tick, set()), tick
+        t += timedelta(seconds=120)
