@@ -215,7 +215,12 @@ def approx_distinct_units_hourly(spark: SparkSession, location: str) -> DataFram
 # Input quality.
 
 def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """NULL, empty, padded and unreadable-stamp counts per table and column, over the raw tables."""
+    """NULL, empty, padded and unreadable-stamp counts per table and column, over the raw tables.
+
+    Like a landing run, it also sets rows with a missing or unreadable own
+    stamp aside in quarantine tables, next to clean typed tables for later jobs.
+    """
+    land_sources(spark, location, run_dir(spark, "source_quality_report"))
     return quality.source_quality_report({n: read_raw(spark, location, n) for n in ALL_TABLES})
 
 
@@ -229,14 +234,13 @@ def stamp_normalize(spark: SparkSession, location: str) -> DataFrame:
     return quality.stamp_normalize(_t(spark, location, "agency_event"))
 
 
-def source_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Land the four sources as typed tables and quarantine rows whose own stamp is missing or unreadable.
+def land_sources(spark: SparkSession, location: str, root: str) -> dict[str, tuple[str, str]]:
+    """Write each source's clean rows and quarantined rows under ``root``; returns their folders.
 
-    Clean call rows are partitioned by entry date. The summary is counted
-    from the written tables, so it reports what landed.
+    Clean rows have empty strings read as NULL; call rows are partitioned by
+    entry date. A row is quarantined when its own stamp is missing or unreadable.
     """
-    root = run_dir(spark, "source_ingest")
-    summary = None
+    out = {}
     for name in SOURCES:
         df = _t(spark, location, name).withColumn("__quarantined", quality.quarantine_flag(name))
         clean = df.where(~F.col("__quarantined")).drop("__quarantined")
@@ -247,8 +251,19 @@ def source_ingest(spark: SparkSession, location: str) -> DataFrame:
             writer = clean.write.mode("errorifexists").partitionBy("entry_date")
         writer.parquet(f"{root}/clean/{name}")
         held.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}")
-        written = spark.read.parquet(f"{root}/clean/{name}").agg(F.count(F.lit(1))).scalar()
-        quarantined = spark.read.parquet(f"{root}/quarantine/{name}").agg(F.count(F.lit(1))).scalar()
+        out[name] = (f"{root}/clean/{name}", f"{root}/quarantine/{name}")
+    return out
+
+
+def source_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Land the four sources as typed tables and quarantine rows whose own stamp is missing or unreadable.
+
+    The summary is counted from the written tables, so it reports what landed.
+    """
+    summary = None
+    for name, (clean, held) in land_sources(spark, location, run_dir(spark, "source_ingest")).items():
+        written = spark.read.parquet(clean).agg(F.count(F.lit(1))).scalar()
+        quarantined = spark.read.parquet(held).agg(F.count(F.lit(1))).scalar()
         row = spark.range(1).select(
             F.lit(name).alias("table_name"), (written + quarantined).alias("rows_read"),
             written.alias("rows_written"), quarantined.alias("rows_quarantined"),
