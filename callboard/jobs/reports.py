@@ -270,3 +270,19 @@ def source_ingest(spark: SparkSession, location: str) -> DataFrame:
         )
         summary = row if summary is None else summary.unionByName(row)
     return summary
+
+
+# Learned flags.
+
+def quick_close_model(spark: SparkSession, location: str) -> DataFrame:
+    """Per call, the learned chance that it closes inside its eight-minute refresh window."""
+    from callboard.plans.models import quick_close_model as fit_and_score
+
+    return fit_and_score(_t(spark, location, "agency_event"))
+
+
+def noise_line_model(spark: SparkSession, location: str) -> DataFrame:
+    """Per comment line, the learned chance that it is machine noise, and lines the patterns miss."""
+    from callboard.plans.models import noise_line_model as fit_and_score
+
+    return fit_and_score(_t(spark, location, "evcom"))
