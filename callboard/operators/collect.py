@@ -116,13 +116,16 @@ def within_range(df: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
     return df.where(F.col("eid").between(F.lit(bounds[0]), F.lit(bounds[1])))
 
 
-def collect_all(sources, as_of: datetime, config: BoardConfig = BoardConfig()):
+def collect_all(sources, as_of: datetime, config: BoardConfig = BoardConfig(),
+                bounds: tuple[int, int] | None | str = "compute"):
     """The three staged results of one refresh: calls, comments, counts.
 
     The incident tables are first narrowed to the eid range of the calls in
-    the longer (unit) window; the joins that follow decide exactly which rows count.
+    the longer (unit) window, or to ``bounds`` when the caller already knows
+    a range that covers them; the joins that follow decide exactly which rows count.
     """
-    bounds = incident_range(sources.agency_event, as_of, max(config.lookback_min, config.unit_lookback_min))
+    if bounds == "compute":
+        bounds = incident_range(sources.agency_event, as_of, max(config.lookback_min, config.unit_lookback_min))
     common_event, evcom, un_hi = (within_range(t, bounds) for t in (sources.common_event, sources.evcom, sources.un_hi))
     calls = collect_calls(sources.agency_event, common_event, as_of, config.lookback_min)
     comments = collect_comments(

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callboard.config import BoardConfig
 from callboard.functions.stamps import stamp_text
@@ -42,8 +43,18 @@ def resume_board(spark: SparkSession, sources: Sources | Callable[[datetime], So
     if not labels:
         raise ValueError(f"no complete board snapshot under {root}")
     last_done = datetime.strptime(labels[-1], "%Y%m%d%H%M%S")
-    for tick in missed_ticks(last_done, until, config.tick_s):
+    ticks = missed_ticks(last_done, until, config.tick_s)
+    if not ticks:
+        return load_board(spark, root, until)
+    # One eid range covers every missed tick's recent calls: those entered from the
+    # longest window before the first tick up to the last tick.
+    window = max(config.lookback_min, config.unit_lookback_min)
+    whole = sources(ticks[0]) if callable(sources) else sources
+    lo = stamp_text(ticks[0] - timedelta(minutes=window))
+    row = whole.agency_event.where(F.col("ad_ts") > F.lit(lo)).agg(F.min("eid"), F.max("eid")).collect()[0]
+    bounds = None if row[0] is None else (row[0], row[1])
+    for tick in ticks:
         board = load_board(spark, root, tick)
         current = sources(tick) if callable(sources) else sources
-        publish_board(refresh(board, sources_as_of(current, tick), tick, config), root, tick)
+        publish_board(refresh(board, sources_as_of(current, tick), tick, config, bounds=bounds), root, tick)
     return load_board(spark, root, until)

@@ -80,3 +80,13 @@ def test_change_feed_replays_the_boards(spark, odd):
                 board[k] = tuple(c)[2:-1]
         assert set(board.values()) == boards.get(tick, set()), tick
         t += timedelta(seconds=120)
+
+
+def test_resume_job_reads_each_ticks_slice(spark, odd):
+    from callboard.jobs import board
+
+    src = read_sources(spark, odd)
+    start, until = datetime(2026, 3, 14, 12, 0), datetime(2026, 3, 14, 12, 8)
+    expected, _ = loop_boards(spark, src, read_board(spark, odd), start + timedelta(seconds=120), until)
+    got = board.board_resume(spark, odd, as_of=until, published_at=start).collect()
+    assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
