@@ -96,22 +96,51 @@ def unit_status_transitions(un_hi: DataFrame) -> DataFrame:
     return pairs.where("has_prev").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
-def unit_busy_sessions(un_hi: DataFrame, gap_s: int = 1800) -> DataFrame:
-    """Each unit's activity split into sessions wherever it is quiet for more than ``gap_s`` seconds."""
-    rows = _timed(un_hi.distinct())
-    order = Window.partitionBy("unid").orderBy("at")
-    starts = rows.withColumn("prev_at", F.lag("at").over(order)).withColumn(
-        "new", (F.col("prev_at").isNull() | (seconds_between(F.col("prev_at"), F.col("at")) > gap_s)).cast("int")
-    )
-    numbered = starts.withColumn(
-        "session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("unid", "session").agg(
-        F.min("at").alias("session_start"),
+def unit_busy_sessions(un_hi: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) -> DataFrame:
+    """Each unit's activity split into sessions wherever it is quiet for more than ``gap_s`` seconds.
+
+    Rows are ordered per (unit, time bucket of ``bucket_s``), so a unit with a
+    long, dense history is spread over many tasks. A small per-(unit, bucket)
+    summary, one row per active bucket, decides whether each bucket's first
+    row opens a session and carries the open session's start into the next
+    bucket; every row then knows its session's start, and sessions are
+    aggregated on (unit, start).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = _timed(un_hi.distinct()).select("unid", "eid", "at").withColumn(
+        "bucket", F.floor(seconds_between(epoch, F.col("at")) / F.lit(bucket_s))
+    )
+    in_bucket = Window.partitionBy("unid", "bucket").orderBy("at")
+    # A range frame takes in every row at the same instant, so ties need no order.
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("prev_at", F.lag("at").over(in_bucket)).withColumn(
+        "inner_start", F.col("prev_at").isNotNull() & (seconds_between(F.col("prev_at"), F.col("at")) > gap_s)
+    )
+    summary = rows.groupBy("unid", "bucket").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.max(F.when(F.col("inner_start"), F.col("at"))).alias("last_inner_start"),
+    )
+    # One row per unit and active bucket; ordered per unit to link buckets.
+    by_unit = Window.partitionBy("unid").orderBy("bucket")
+    summary = summary.withColumn("prev_last", F.lag("last_at").over(by_unit)).withColumn(
+        "opens", F.col("prev_last").isNull() | (seconds_between(F.col("prev_last"), F.col("first_at")) > gap_s)
+    ).withColumn(
+        "open_at_end",
+        F.last(F.coalesce(F.col("last_inner_start"), F.when(F.col("opens"), F.col("first_at"))), True).over(
+            by_unit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    ).withColumn("carried", F.lag("open_at_end").over(by_unit))
+    starts = rows.join(summary.select("unid", "bucket", "opens", "carried"), ["unid", "bucket"])
+    is_start = F.col("inner_start") | (F.col("prev_at").isNull() & F.col("opens"))
+    starts = starts.withColumn(
+        "session_start", F.coalesce(F.max(F.when(is_start, F.col("at"))).over(upto), F.col("carried"))
+    )
+    return starts.groupBy("unid", "session_start").agg(
         F.max("at").alias("session_end"),
         F.count(F.lit(1)).alias("status_rows"),
         F.count_distinct("eid").alias("incidents"),
-    ).drop("session")
+    ).select("unid", "session_start", "session_end", "status_rows", "incidents")
 
 
 def peak_units_on_scene(un_hi: DataFrame, arrived: str = "AR", cleared: str = "CL") -> DataFrame:

@@ -156,3 +156,25 @@ def test_closed_recent_call_leaves_and_empty_sources_keep_the_board(spark):
     kept = refresh(spark.createDataFrame(board.collect(), BOARD), sources(spark), AS_OF)
     assert [r.eid for r in kept.collect()] == [2]
     assert kept.schema == BOARD or [f.name for f in kept.schema.fields] == [f.name for f in BOARD.fields]
+
+
+@pytest.mark.parametrize("bucket_s", [60, 3600, 86400])
+def test_sessions_do_not_depend_on_buckets(spark, sf001, bucket_s):
+    from callboard.plans.units import unit_busy_sessions
+    from callboard.sources.tables import read_table
+
+    un_hi = read_table(spark, sf001, "un_hi")
+    base = sorted(map(tuple, unit_busy_sessions(un_hi, bucket_s=10 ** 9).collect()))
+    assert sorted(map(tuple, unit_busy_sessions(un_hi, bucket_s=bucket_s).collect())) == base
+
+
+def test_sessions_chain_across_buckets(spark):
+    from callboard.plans.units import unit_busy_sessions
+
+    # Made-up status rows: one unit busy every 20 minutes for five hours, then again after an hour's rest.
+    times = [f"20260314{h:02d}{m:02d}00CS" for h in range(5, 10) for m in (0, 20, 40)] + ["20260314110000CS"]
+    rows = [(1, "N", "NPD", "U1", "AR", t) for t in times]
+    df = spark.createDataFrame(rows, UN_HI)
+    got = [(r.session_start.hour, r.session_end.hour, r.status_rows) for r in
+           sorted(unit_busy_sessions(df).collect(), key=lambda r: r.session_start)]
+    assert got == [(5, 9, 15), (11, 11, 1)]
