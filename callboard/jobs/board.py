@@ -194,11 +194,11 @@ def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST
                  published_at: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
     """Restart after a stop: from the newest published board, run every missed tick in order.
 
-    The stored board is taken as published at ``published_at``. Each missed
-    tick refreshes the newest complete snapshot over the sources as of that
-    tick and publishes a new snapshot, so a crash part-way resumes from the
-    last finished tick.
+    The stored board is taken as published at ``published_at``. The missed
+    ticks are computed in one pass and each tick's board is published as a
+    snapshot, so a crash part-way resumes from the last finished tick.
     """
     root = run_dir(spark, "board_resume")
     publish_board(read_board(spark, location), root, published_at)
-    return resume.resume_board(spark, lambda tick: _refresh_sources(spark, location, tick, config), root, as_of, config)
+    first = published_at + timedelta(seconds=config.tick_s)
+    return resume.resume_board(spark, _replay_sources(spark, location, first, as_of, config), root, as_of, config)

@@ -117,9 +117,32 @@ def _call_windows(agency_event: DataFrame, first: datetime, n_ticks: int, config
     )
 
 
-def replay_states(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
+def arrival_units(un_hi: DataFrame, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Per (eid, num_1, ag_id), each unit's first arrival stamp (14 characters), as an array.
+
+    The array holds one entry per distinct unit (NULL included), so its size
+    is bounded by the fleet, not by the number of status rows.
+    """
+    return (
+        un_hi.where(
+            (F.col("unit_status") == F.lit(config.arrived_status))
+            & F.col("num_1").isNotNull() & F.col("ag_id").isNotNull() & F.col("status_ts").isNotNull()
+        )
+        .groupBy("eid", "num_1", "ag_id", "unid")
+        .agg(F.min(stamp_prefix("status_ts")).alias("seen"))
+        .groupBy("eid", "num_1", "ag_id")
+        .agg(F.collect_list(F.struct("unid", "seen")).alias("units"))
+    )
+
+
+def replay_states(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig(),
+                  initial: DataFrame | None = None) -> DataFrame:
     """Per call key and tick of its 25-minute window, the board row's state after that tick.
 
+    With ``initial`` (the board published just before ``first``), keys on it
+    start present: their stored rows form epoch 0 until an eviction, and they
+    stay present before their first upsert only if some stored row is open.
+
     Columns: the key, ``i`` (tick index), ``i_last`` (the key's last window
     tick), ``present`` (row on the board after the tick), ``row`` (the call
     columns the row holds), ``com_i`` (tick whose comment text the row holds,
@@ -143,6 +166,22 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
     )
     locations = sources.common_event.groupBy("eid").agg(F.max(F.struct(*LOCATION_COLUMNS)).alias("loc"))
     states = picked.join(locations, "eid", "left")
+    if initial is None:
+        states = states.withColumn("stored", F.lit(False)).withColumn("stored_open", F.lit(False))
+    else:
+        stored = initial.groupBy(*CALL_KEY).agg(F.max(F.col("xdts").isNull()).alias("stored_open")).select(
+            *[F.col(k).alias(f"stored_{k}") for k in CALL_KEY], "stored_open"
+        )
+        cond = None
+        for k in CALL_KEY:
+            c = states[k].eqNullSafe(stored[f"stored_{k}"])
+            cond = c if cond is None else cond & c
+        states = (
+            states.join(stored, cond, "left")
+            .withColumn("stored", F.col("stored_eid").isNotNull())
+            .withColumn("stored_open", F.coalesce("stored_open", F.lit(False)))
+            .drop(*[f"stored_{k}" for k in CALL_KEY])
+        )
 
     by_key = Window.partitionBy(*CALL_KEY).orderBy("i")
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -155,9 +194,11 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
     )
     states = (
         states.withColumn("up", up)
-        .withColumn("present", F.coalesce(F.last(F.when(up, F.col("v.xdts").isNull()), True).over(upto), F.lit(False)))
+        .withColumn("present", F.coalesce(F.last(F.when(up, F.col("v.xdts").isNull()), True).over(upto),
+                                          F.col("stored") & F.col("stored_open")))
         .withColumn("row", F.last(F.when(up, row), True).over(upto))
-        .withColumn("prev_present", F.coalesce(F.lag("present").over(by_key), F.lit(False)))
+        .withColumn("prev_present", F.coalesce(F.lag("present").over(by_key), F.col("stored")))
+        .withColumn("first_up", F.min(F.when(up, F.col("i"))).over(Window.partitionBy(*CALL_KEY)))
         .withColumn("inserted", F.col("up") & ~F.col("prev_present"))
         .withColumn("epoch", F.sum(F.col("inserted").cast("int")).over(upto))
         .withColumn("at_merge", F.col("up") | F.col("prev_present"))
@@ -169,17 +210,7 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
     has_text = F.coalesce(F.col("first_line") <= _tick_text(first, F.col("i"), config.tick_s), F.lit(False))
 
     # Unit counts: each unit's first visible arrival per call.
-    arrivals = (
-        sources.un_hi.where(
-            (F.col("unit_status") == F.lit(config.arrived_status))
-            & F.col("num_1").isNotNull() & F.col("ag_id").isNotNull() & F.col("status_ts").isNotNull()
-        )
-        .groupBy("eid", "num_1", "ag_id", "unid")
-        .agg(F.min(stamp_prefix("status_ts")).alias("seen"))
-        .groupBy("eid", "num_1", "ag_id")
-        .agg(F.collect_list(F.struct("unid", "seen")).alias("units"))
-        .withColumnRenamed("ag_id", "row_ag_id")
-    )
+    arrivals = arrival_units(sources.un_hi, config).withColumnRenamed("ag_id", "row_ag_id")
     states = states.withColumn("row_ag_id", F.col("row.ag_id")).join(arrivals, ["eid", "num_1", "row_ag_id"], "left")
     tt = _tick_text(first, F.col("i"), config.tick_s)
     visible_units = F.filter(F.col("units"), lambda u: u["seen"] <= tt)
@@ -193,10 +224,13 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
         "i_last",
         "present",
         "row",
-        F.last(F.when(F.col("up") & has_text, F.col("i")), True).over(in_epoch).alias("com_i"),
+        F.last(F.when((F.col("i") <= F.col("i8")) & has_text, F.col("i")), True).over(in_epoch).alias("com_i"),
         F.last(F.when(count_hit, count_value), True).over(in_epoch).alias("unit_count"),
         stamp_prefix("ad_ts").alias("entered_text"),
         "c",
+        "epoch",
+        "stored",
+        "first_up",
     )
 
 
@@ -369,3 +403,81 @@ def board_change_feed(sources: Sources, first: datetime, last: datetime, config:
         *[F.col(c) if c in key else F.col(f"row.{c}").alias(c) for c in BOARD_COLUMNS],
         "changed_columns",
     )
+
+
+def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime, last: datetime,
+                   config: BoardConfig = BoardConfig()) -> DataFrame:
+    """The board after every tick from ``published_at`` + one tick to ``last``, starting from ``stored``.
+
+    Equals running the refresh at each of those ticks over the sources as of
+    the tick, starting from the board published at ``published_at``, in one
+    plan. Keys not on the stored board behave as in a replay from empty. A
+    stored row keeps its own values until its key is first upserted (its own
+    ``ag_id`` decides its unit count until then); it leaves when it closes or
+    expires, and a later upsert of its key inserts a new row.
+    """
+    first = published_at + timedelta(seconds=config.tick_s)
+    n = tick_count(first, last, config.tick_s)
+    sources = replay_slice(sources, first, last, config)
+    states = _with_comments(replay_states(sources, first, last, config, initial=stored), sources.evcom, first, config)
+
+    # Keys in their own rows after insertion (every epoch of a fresh key, epoch 1+ of a stored one).
+    retention_ticks = config.retention_min * 60 // config.tick_s + 1
+    hold_until = F.least(F.col("i") + F.lit(retention_ticks), F.lit(n - 1))
+    spans = states.where(~(F.col("stored") & (F.col("epoch") == 0))).withColumn(
+        "q", F.explode(F.when(F.col("i") == F.col("i_last"), F.sequence("i", hold_until)).otherwise(F.array("i")))
+    )
+    cutoff_q = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("q"), config.tick_s)))
+    fresh = _board_rows(
+        spans.where(F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff_q, F.lit(False))),
+        _tick_text(first, F.col("q"), config.tick_s).alias("tick"),
+    )
+
+    # Stored rows, each with its copies, evaluated at every tick.
+    copies = stored.groupBy(*BOARD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = states.groupBy(*CALL_KEY).agg(F.max("i_last").alias("k_last"), F.min("first_up").alias("k_first_up"))
+    cond = None
+    for k in CALL_KEY:
+        c = copies[k].eqNullSafe(per_key[k])
+        cond = c if cond is None else cond & c
+    base = copies.join(per_key.select(*[F.col(k).alias(f"pk_{k}") for k in CALL_KEY], "k_last", "k_first_up"),
+                       [copies[k].eqNullSafe(F.col(f"pk_{k}")) for k in CALL_KEY], "left").drop(
+        *[f"pk_{k}" for k in CALL_KEY])
+    base = base.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).withColumn(
+        "i_at", F.least(F.col("q"), F.col("k_last"))
+    )
+    st = states.select(*[F.col(k).alias(f"s_{k}") for k in CALL_KEY], F.col("i").alias("s_i"),
+                       F.struct("present", "epoch", "row", "com_i", "comments", "unit_count").alias("s"))
+    joined = base.join(st, [*(base[k].eqNullSafe(st[f"s_{k}"]) for k in CALL_KEY), base["i_at"] == st["s_i"]], "left")
+
+    # A count merged before the key's first upsert uses the stored row's own agency.
+    units = arrival_units(sources.un_hi, config).select(
+        F.col("eid").alias("u_eid"), F.col("num_1").alias("u_num_1"), F.col("ag_id").alias("u_ag_id"), "units")
+    joined = joined.join(units, (joined["eid"] == units["u_eid"]) & (joined["num_1"] == units["u_num_1"])
+                         & (joined["ag_id"] == units["u_ag_id"]), "left")
+    j_star = F.when(F.col("k_first_up").isNull(), F.col("i_at")).otherwise(F.least(F.col("i_at"), F.col("k_first_up") - 1))
+    seen_by = F.filter("units", lambda u: u["seen"] <= _tick_text(first, j_star, config.tick_s))
+    early_count = F.when((j_star >= 0) & (F.size(seen_by) > 0),
+                         F.size(F.filter(seen_by, lambda u: u["unid"].isNotNull())).cast("bigint"))
+
+    has_state = F.col("k_last").isNotNull()
+    survived_first = F.col("xdts").isNull() | (F.col("k_first_up") == 0)
+    cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("q"), config.tick_s)))
+    expired = F.coalesce(stamp_prefix("ad_ts") < cutoff, F.lit(False))
+    alive = F.when(has_state, (F.col("s.epoch") == 0) & F.col("s.present") & survived_first).otherwise(
+        F.col("xdts").isNull()) & ~expired
+    upserted = has_state & F.col("s.row").isNotNull()
+    cols = []
+    for c in BOARD_COLUMNS:
+        if c == "comments":
+            cols.append(F.when(has_state & F.col("s.com_i").isNotNull(), F.col("s.comments")).otherwise(F.col(c)).alias(c))
+        elif c == "unit_count":
+            cols.append(F.coalesce(F.when(has_state, F.col("s.unit_count")), F.when(has_state, early_count),
+                                   F.col(c)).alias(c) if True else None)
+        elif c in CALL_KEY:
+            cols.append(F.col(c))
+        else:
+            cols.append(F.when(upserted, F.col(f"s.row.{c}")).otherwise(F.col(c)).alias(c))
+    kept = joined.where(alive).select(_tick_text(first, F.col("q"), config.tick_s).alias("tick"), *cols,
+                                      F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    return kept.drop("_copy").unionByName(fresh)

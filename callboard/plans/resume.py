@@ -14,11 +14,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from callboard.config import BoardConfig
 from callboard.functions.stamps import stamp_text
 from callboard.plans.cycle import refresh
-from callboard.plans.replay import sources_as_of
+from callboard.plans.replay import resumed_boards, sources_as_of
 from callboard.sources.snapshots import complete_snapshots, load_board, publish_board
 from callboard.sources.tables import Sources
 
@@ -31,9 +32,38 @@ def missed_ticks(last_done: datetime, until: datetime, tick_s: int) -> list[date
     return ticks
 
 
-def resume_board(spark: SparkSession, sources: Sources | Callable[[datetime], Sources], root: str, until: datetime,
-                 config: BoardConfig = BoardConfig()) -> DataFrame:
-    """Run each tick after the newest complete snapshot under ``root`` up to ``until``; return the last board.
+def resume_board(spark: SparkSession, sources: Sources, root: str, until: datetime,
+                 config: BoardConfig = BoardConfig(), chunk_ticks: int = 30) -> DataFrame:
+    """Catch up from the newest complete snapshot under ``root`` to ``until``; return the last board.
+
+    The missed ticks are computed in one pass per chunk of ``chunk_ticks``
+    (:func:`callboard.plans.replay.resumed_boards`), equal to refreshing at
+    every tick. Each tick's board is then published as its own snapshot, in
+    order, so a crash part-way resumes from the last finished tick. The chunk
+    is persisted while its snapshots are written; a lost executor only means
+    recomputing it from its lineage.
+    """
+    while True:
+        labels = [x for x in complete_snapshots(spark, root) if x <= stamp_text(until)]
+        if not labels:
+            raise ValueError(f"no complete board snapshot under {root}")
+        last_done = datetime.strptime(labels[-1], "%Y%m%d%H%M%S")
+        ticks = missed_ticks(last_done, until, config.tick_s)[:chunk_ticks]
+        if not ticks:
+            return load_board(spark, root, until)
+        boards = resumed_boards(sources, load_board(spark, root, last_done), last_done, ticks[-1], config)
+        boards = boards.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for tick in ticks:
+                label = stamp_text(tick)
+                publish_board(boards.where(F.col("tick") == F.lit(label)).drop("tick"), root, tick)
+        finally:
+            boards.unpersist()
+
+
+def catch_up_by_refresh(spark: SparkSession, sources: Sources | Callable[[datetime], Sources], root: str,
+                        until: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
+    """Run the refresh at each tick after the newest complete snapshot under ``root`` up to ``until``.
 
     ``sources`` is either the sources or a function giving, for a tick, the
     sources a refresh at that tick may use (so each tick can read only its

@@ -47,12 +47,13 @@ def test_resume_equals_loop_and_restarts(spark, odd):
     stored = read_board(spark, odd)
     expected, _ = loop_boards(spark, src, stored, start + timedelta(seconds=120), until)
 
-    root = run_dir(spark, "test_resume")
-    publish_board(stored, root, start)
-    resume_board(spark, src, root, mid)
-    # A later restart continues from the newest complete snapshot.
-    got = resume_board(spark, src, root, until).collect()
-    assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+    for chunk in (30, 2):
+        root = run_dir(spark, "test_resume")
+        publish_board(stored, root, start)
+        resume_board(spark, src, root, mid, chunk_ticks=chunk)
+        # A later restart continues from the newest complete snapshot.
+        got = resume_board(spark, src, root, until, chunk_ticks=chunk).collect()
+        assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
 
 
 def test_change_feed_replays_the_boards(spark, odd):
@@ -90,3 +91,18 @@ def test_resume_job_reads_each_ticks_slice(spark, odd):
     expected, _ = loop_boards(spark, src, read_board(spark, odd), start + timedelta(seconds=120), until)
     got = board.board_resume(spark, odd, as_of=until, published_at=start).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+
+
+def test_resumed_boards_equal_the_loop_at_every_tick(spark, odd):
+    from callboard.plans.replay import resumed_boards
+
+    src = read_sources(spark, odd)
+    start, until = datetime(2026, 3, 14, 12, 0), datetime(2026, 3, 14, 12, 20)
+    per_tick = {}
+    for r in resumed_boards(src, read_board(spark, odd), start, until).collect():
+        per_tick.setdefault(r.tick, Counter())[tuple(r)[1:]] += 1
+    rows, t = read_board(spark, odd).collect(), start + timedelta(seconds=120)
+    while t <= until:
+        rows = refresh(spark.createDataFrame(rows, BOARD), sources_as_of(src, t), t).collect()
+        assert per_tick.get(t.strftime("%Y%m%d%H%M%S"), Counter()) == Counter(map(tuple, rows)), t
+        t += timedelta(seconds=120)
