@@ -86,7 +86,9 @@ def collect_unit_counts(
     calls = (
         recent_calls(agency_event, as_of, lookback_min).select("eid", "num_1", "ag_id", "ad_ts").distinct()
     )
-    arrivals = un_hi.where(F.col("unit_status") == F.lit(status)).select("eid", "num_1", "ag_id", "unid")
+    # Distinct first: partial aggregation on the map side turns a hot incident's many
+    # status rows into at most one row per unit before anything is shuffled to the join.
+    arrivals = un_hi.where(F.col("unit_status") == F.lit(status)).select("eid", "num_1", "ag_id", "unid").distinct()
     return (
         calls.join(arrivals, ["eid", "num_1", "ag_id"], "inner")
         .groupBy("eid", "num_1", "ag_id", "ad_ts")

@@ -19,7 +19,7 @@ def _timed(un_hi: DataFrame) -> DataFrame:
 def call_arrived_units(agency_event: DataFrame, un_hi: DataFrame, status: str = "AR") -> DataFrame:
     """Per call, distinct units of its agency that ever arrived; calls without an arrival are absent."""
     calls = agency_event.select("eid", "num_1", "ag_id", "ad_ts").distinct()
-    arrivals = un_hi.where(F.col("unit_status") == F.lit(status)).select(*UNIT_ON_CALL)
+    arrivals = un_hi.where(F.col("unit_status") == F.lit(status)).select(*UNIT_ON_CALL).distinct()
     return (
         calls.join(arrivals, list(CALL))
         .groupBy("eid", "num_1", "ag_id", "ad_ts")
