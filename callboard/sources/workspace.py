@@ -7,6 +7,7 @@ job run takes a fresh sub-folder, so it never overwrites what another run reads.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -14,11 +15,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; raise when the session names none."""
+    """The shared folder named by the session.
+
+    A session without one gets a new temporary folder only when it runs in
+    local mode, where driver and executors share one machine; on a cluster
+    this raises, because a machine-local folder would not be shared.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="callboard-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach"
