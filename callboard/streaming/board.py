@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.config import BoardConfig
-from callboard.functions.stamps import stamp_prefix, stamp_text, stamp_time
+from callboard.functions.stamps import stamp_text, stamp_time
 from callboard.plans.replay import boards_by_tick
 from callboard.sources.schemas import BOARD, OWN_STAMP, SOURCE_SCHEMAS
 from callboard.sources.tables import Sources
@@ -68,13 +68,17 @@ class BoardStream:
         def table(name: str) -> DataFrame:
             return landed.where(F.col(TABLE_TAG) == name).select(*SOURCE_SCHEMAS[name].fieldNames())
 
-        calls = table("agency_event").where(stamp_prefix("ad_ts") >= F.lit(entered_from))
+        calls = table("agency_event").where(F.col("ad_ts") >= F.lit(entered_from))
         incidents = calls.select("eid").distinct()
+        # The eid range of those calls reaches the landed files' scans, so a batch skips
+        # row groups of old incidents instead of reading every landed comment and status.
+        bounds = calls.agg(F.min("eid"), F.max("eid")).collect()[0]
+        in_range = F.lit(False) if bounds[0] is None else F.col("eid").between(F.lit(bounds[0]), F.lit(bounds[1]))
         return Sources(
             agency_event=calls,
-            common_event=table("common_event").join(incidents, "eid", "left_semi"),
-            evcom=table("evcom").join(incidents, "eid", "left_semi"),
-            un_hi=table("un_hi").join(incidents, "eid", "left_semi"),
+            common_event=table("common_event").where(in_range).join(incidents, "eid", "left_semi"),
+            evcom=table("evcom").where(in_range).join(incidents, "eid", "left_semi"),
+            un_hi=table("un_hi").where(in_range).join(incidents, "eid", "left_semi"),
         )
 
     # Progress: the latest own stamp seen per timed source, cumulative over batches.
