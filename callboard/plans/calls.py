@@ -144,12 +144,14 @@ def incident_summary(agency_event: DataFrame, common_event: DataFrame, evcom: Da
 def call_key_conflicts(agency_event: DataFrame) -> DataFrame:
     """Call keys with two or more distinct rows, and which attribute columns disagree."""
     checked = ("ag_id", "tycod", "sub_tycod", "udts", "xdts", "esz")
-    # Wrapping a value in a struct makes NULL count as one more distinct value.
+    # A column takes two or more values exactly when its smallest and largest differ; wrapping
+    # it in a struct makes NULL a value that sorts lowest. Plain min/max aggregate partially,
+    # where one distinct count per column would multiply the rows.
     per = agency_event.distinct().groupBy("eid", "num_1", "ad_ts").agg(
         F.count(F.lit(1)).alias("versions"),
-        *[F.count_distinct(F.struct(c)).alias(f"n_{c}") for c in checked],
+        *[(F.min(F.struct(c)) != F.max(F.struct(c))).alias(f"d_{c}") for c in checked],
     )
-    differing = F.filter(F.array(*[F.when(F.col(f"n_{c}") > 1, F.lit(c)) for c in checked]), lambda x: x.isNotNull())
+    differing = F.filter(F.array(*[F.when(F.col(f"d_{c}"), F.lit(c)) for c in checked]), lambda x: x.isNotNull())
     return per.where(F.col("versions") >= 2).select(
         "eid", "num_1", "ad_ts", "versions", differing.alias("differing_columns")
     )
