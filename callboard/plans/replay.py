@@ -360,25 +360,28 @@ def board_change_feed(sources: Sources, first: datetime, last: datetime, config:
 
     Each tick's board is compared with the previous tick's on the call key
     (NULL equal to NULL; a board replayed from empty holds one row per key).
-    ``row`` columns are the new row for inserted and updated keys and the last
-    row for removed ones; ``changed_columns`` names the updated columns in
-    board order. The first tick is compared with the empty board.
+    Every board row is emitted as the new row at its tick and as the old row
+    at the next tick, and one grouping per (tick, key) pairs them, so the
+    boards are computed once. ``row`` columns are the new row for inserted
+    and updated keys and the last row for removed ones; ``changed_columns``
+    names the updated columns in board order. The first tick is compared
+    with the empty board.
     """
     boards = boards_by_tick(sources, first, last, config)
     key = ["eid", "num_1", "ad_ts"]
     others = [c for c in BOARD_COLUMNS if c not in key]
-    grid_index = (F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"),
-                                   F.to_timestamp_ntz(F.col("tick"), F.lit("yyyyMMddHHmmss"))) / config.tick_s)
     n = tick_count(first, last, config.tick_s)
-    cur = boards.select(*key, grid_index.cast("long").alias("q"), F.struct(*others).alias("new"))
-    prev = boards.select(
-        *[F.col(k).alias(f"prev_{k}") for k in key], (grid_index + 1).cast("long").alias("prev_q"),
-        F.struct(*others).alias("old"),
-    ).where(F.col("prev_q") < n)
-    cond = F.col("q") == F.col("prev_q")
-    for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"prev_{k}"))
-    j = cur.join(prev, cond, "full_outer")
+    q = (F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"),
+                          F.to_timestamp_ntz(F.col("tick"), F.lit("yyyyMMddHHmmss"))) / config.tick_s).cast("long")
+    row = F.struct(*others)
+    sides = boards.select(*key, F.explode(F.array(
+        F.struct(q.alias("q"), F.lit(True).alias("is_new"), row.alias("r")),
+        F.struct((q + 1).alias("q"), F.lit(False).alias("is_new"), row.alias("r")),
+    )).alias("s")).select(*key, "s.*").where(F.col("q") < n)
+    paired = sides.groupBy("q", *key).agg(
+        F.max(F.when(F.col("is_new"), F.col("r"))).alias("new"),
+        F.max(F.when(~F.col("is_new"), F.col("r"))).alias("old"),
+    )
     diff = F.filter(
         F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others]),
         lambda x: x.isNotNull(),
@@ -388,13 +391,11 @@ def board_change_feed(sources: Sources, first: datetime, last: datetime, config:
         .when(F.col("new").isNull(), F.lit("removed"))
         .when(F.size(diff) > 0, F.lit("updated"))
     )
-    side = F.when(F.col("new").isNotNull(), F.col("new")).otherwise(F.col("old"))
-    present = F.col("new").isNotNull()
-    out = j.select(
-        _tick_text(first, F.coalesce(F.col("q"), F.col("prev_q")), config.tick_s).alias("tick"),
+    out = paired.select(
+        _tick_text(first, F.col("q"), config.tick_s).alias("tick"),
         change.alias("change"),
-        *[F.when(present, F.col(k)).otherwise(F.col(f"prev_{k}")).alias(k) for k in key],
-        side.alias("row"),
+        *key,
+        F.when(F.col("new").isNotNull(), F.col("new")).otherwise(F.col("old")).alias("row"),
         F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), diff)
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     ).where(F.col("change").isNotNull())
