@@ -178,3 +178,15 @@ def test_sessions_chain_across_buckets(spark):
     got = [(r.session_start.hour, r.session_end.hour, r.status_rows) for r in
            sorted(unit_busy_sessions(df).collect(), key=lambda r: r.session_start)]
     assert got == [(5, 9, 15), (11, 11, 1)]
+
+
+def test_staged_refresh_with_empty_sources(spark):
+    from callboard.sources.staging import StagingArea
+    from callboard.sources.workspace import run_dir
+
+    board = refresh(empty_board(spark), sources(spark, [call(2, "20260314115500CS")], [location(2)]), AS_OF)
+    prior = spark.createDataFrame(board.collect(), BOARD)
+    area = StagingArea(spark, run_dir(spark, "test_staged_refresh"))
+    kept = refresh(prior, sources(spark), AS_OF, staging=area).collect()
+    area.empty()
+    assert [r.eid for r in kept] == [2]
