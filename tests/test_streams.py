@@ -77,3 +77,25 @@ def test_board_stream_equals_replay_after_restart(spark, sf001):
     release(pending, 2)
     got = streams.board_stream(spark, location, first, last, root=root, max_files_per_trigger=1)
     assert rows(got) == rows(board.board_replay(spark, sf001, first, last))
+
+
+def test_session_stream_with_distant_rows_in_one_batch(spark):
+    from callboard.plans.units import unit_busy_sessions
+    from callboard.sources.schemas import UN_HI
+
+    # Made-up statuses of one unit: three sessions, then a batch adding rows near the first and last.
+    first = [(1, "N", "NPD", "U1", "AR", f"20260314{h:02d}0000CS") for h in (1, 10, 20)]
+    later = [(1, "N", "NPD", "U1", "CL", f"20260314{h:02d}1000CS") for h in (1, 20)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "un_hi.parquet")
+    os.makedirs(folder)
+    spark.createDataFrame(first, UN_HI).coalesce(1).write.parquet(os.path.join(root, "a"))
+    spark.createDataFrame(later, UN_HI).coalesce(1).write.parquet(os.path.join(root, "b"))
+    state = run_dir(spark, "test_sessions")
+    for part, src in (("0", "a"), ("1", "b")):
+        (f,) = [x for x in os.listdir(os.path.join(root, src)) if x.endswith(".parquet")]
+        os.rename(os.path.join(root, src, f), os.path.join(folder, f"part-{part}.parquet"))
+        got = streams.unit_session_stream(spark, root, state)
+    want = unit_busy_sessions(spark.createDataFrame(first + later, UN_HI))
+    assert rows(got) == rows(want)
+    assert got.count() == 3
