@@ -1,6 +1,7 @@
 """Snapshots publish whole or not at all."""
 
 import os
+from urllib.parse import urlparse
 from datetime import datetime
 
 import pytest
@@ -15,7 +16,7 @@ def test_unfinished_snapshot_is_never_loaded(spark, sf001):
     board = read_board(spark, sf001)
     publish_board(board, root, datetime(2026, 3, 14, 12, 0))
     # An interrupted write: data files without the completion marker.
-    broken = snapshot_path(root, datetime(2026, 3, 14, 12, 2))
+    broken = urlparse(snapshot_path(root, datetime(2026, 3, 14, 12, 2))).path
     os.makedirs(broken)
     with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
         f.write(b"not parquet")
