@@ -12,7 +12,7 @@ from callboard.operators import evict as evict_ops
 from callboard.operators import merge as merge_ops
 from callboard.operators.versions import latest_calls
 from callboard.plans import replay, resume
-from callboard.plans.cycle import board_changes, empty_board, key_audit, refresh
+from callboard.plans.cycle import board_changes, empty_board, key_audit, refresh, source_drift
 from callboard.sources.schemas import AGENCY_EVENT
 from callboard.sources.snapshots import load_board, publish_board
 from callboard.sources.staging import StagingArea
@@ -202,3 +202,9 @@ def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST
     publish_board(read_board(spark, location), root, published_at)
     first = published_at + timedelta(seconds=config.tick_s)
     return resume.resume_board(spark, _replay_sources(spark, location, first, as_of, config), root, as_of, config)
+
+
+def board_source_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Per distinct row of the stored board: is its call still in the sources, has it closed, what changed."""
+    current = latest_calls(read_table(spark, location, "agency_event", AGENCY_EVENT))
+    return source_drift(read_board(spark, location), current)
