@@ -76,7 +76,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def time_text(c: Column) -> Column:
-    """A ``TIMESTAMP_NTZ`` written back as a 14-character stamp, without any zone conversion."""
-    return F.format_string(
+    """A ``TIMESTAMP_NTZ`` written back as a 14-character stamp, without any zone conversion; NULL stays NULL."""
+    text = F.format_string(
         "%04d%02d%02d%02d%02d%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c)
     )
+    return F.when(c.isNotNull(), text)
