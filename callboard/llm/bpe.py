@@ -30,7 +30,7 @@ LATER_SCRIPTS = regex.compile("[԰-\U0010ffff]")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Characters whose distinct pieces form one trie, and encoded stretches a worker keeps before it starts afresh.
 GROUP_CHARS = 4_000_000
-MEMO_PIECES = 600_000
+MEMO_PIECES = 900_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,7 +55,8 @@ class Codec:
         self.added = {t: np.array([i], np.int32).tobytes() for t, i in added.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.token = {b: i for i, b in self.bytes_of.items() if i not in added.values()}
-        self.longest = max(map(len, self.token))
+        # every beginning of a token: the token itself if it is one, else -1
+        self.openings = {t[:n]: -1 for t in self.token for n in range(1, len(t))} | self.token
         # merges: (left, right) -> its turn; made: token -> (turn, left, right)
         self.merges: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
@@ -107,15 +108,22 @@ class Codec:
         """
         found: dict[str, bytes] = {}
         path, last = b"", [0]  # last[n]: the last token of the first n bytes of path
-        token_of, known = self.token.get, self.apart.get
+        open_starts = [[0]]  # of each prefix: where a token may begin that ends further on
+        token_of, known = self.openings.get, self.apart.get
         for word, piece in sorted((p.encode(), p) for p in pieces):
-            shared = len(os.path.commonprefix([path, word]))
-            del last[shared + 1 :]
+            shared, most = 0, min(len(path), len(word))
+            while shared < most and path[shared] == word[shared]:
+                shared += 1
+            del last[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                starts, still = open_starts[-1], []
+                for n, start in enumerate(starts):
                     token = token_of(word[start:end])
                     if token is None:
                         continue
+                    still.append(start)
+                    if token < 0:
+                        continue
                     if start:
                         pair = last[start], token
                         if (fits := known(pair)) is None:
@@ -123,7 +131,10 @@ class Codec:
                         if not fits:
                             continue
                     last.append(token)
+                    still += starts[n + 1 :]
                     break
+                still.append(end)
+                open_starts.append(still)
             path, ids, end = word, [], len(word)
             while end:
                 ids.append(last[end])
@@ -138,10 +149,10 @@ class Codec:
         return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
     def learn(self, stretches: set[str]) -> None:
-        """Add the encodings of stretches of text to the memo."""
+        """Add the encodings of stretches of text, and of their pieces, to the memo."""
         pieces = {s: self.pieces(s) for s in stretches}
-        found = self.walk({p for ps in pieces.values() for p in ps})
-        self.memo.update((s, b"".join(map(found.__getitem__, ps))) for s, ps in pieces.items())
+        self.memo.update(self.walk({p for ps in pieces.values() for p in ps}.difference(self.memo)))
+        self.memo.update((s, b"".join(map(self.memo.__getitem__, ps))) for s, ps in pieces.items())
 
     def stretches(self, text: str) -> list[str]:
         """``text`` cut before single spaces, where a piece always ends; special tokens stand alone.
