@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callboard.config import BoardConfig
 from callboard.functions.noise import NOISE_PATTERNS, is_kept_line
 from callboard.functions.stamps import cutoff_text
-from callboard.operators.ordered import ordered_concat
+from callboard.operators.ordered import ordered_concat, semi_join_salted
 from callboard.sources.schemas import CALL_COLUMNS
 
 #: Order of a call's comment lines: time written, remark group, line within it, then text.
@@ -65,7 +65,7 @@ def collect_comments(
     give no row.
     """
     calls = recent_calls(agency_event, as_of, lookback_min).select("eid", "num_1", "ad_ts").distinct()
-    lines = kept_lines(evcom, patterns).join(calls.select("eid"), "eid", "left_semi")
+    lines = semi_join_salted(kept_lines(evcom, patterns).select("eid", *LINE_ORDER), calls, "eid")
     text = ordered_concat(lines, ["eid"], "comm", LINE_ORDER, sep, max_chars)
     return calls.join(text, "eid", "inner").select("eid", "num_1", "ad_ts", "comments")
 

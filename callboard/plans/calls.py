@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import is_kept_line
-from callboard.functions.stamps import seconds_between, stamp_time
+from callboard.functions.stamps import hour_start, seconds_between, stamp_time
+from callboard.functions.text import clean_part
 from callboard.operators.versions import latest_calls
 
 DAY_START = datetime(2026, 3, 14, 0, 0, 0)
@@ -24,7 +25,7 @@ def call_durations(agency_event: DataFrame) -> DataFrame:
 def hourly_call_volume(agency_event: DataFrame) -> DataFrame:
     """Calls entered per hour, agency and call type (agency and type of the current version)."""
     calls = latest_calls(agency_event).withColumn("entered", stamp_time("ad_ts")).where(F.col("entered").isNotNull())
-    return calls.groupBy(F.date_trunc("hour", "entered").alias("hour"), "ag_id", "tycod").agg(
+    return calls.groupBy(hour_start("entered").alias("hour"), "ag_id", "tycod").agg(
         F.count(F.lit(1)).alias("calls")
     )
 
@@ -38,8 +39,7 @@ def call_type_mix_by_zone(agency_event: DataFrame) -> DataFrame:
 
 def multi_agency_incidents(agency_event: DataFrame) -> DataFrame:
     """Incidents worked by two or more agencies (codes trimmed and upper-cased)."""
-    code = F.upper(F.trim("ag_id"))
-    code = F.when(F.length(code) > 0, code)
+    code = clean_part("ag_id")
     per = agency_event.groupBy("eid").agg(
         F.array_sort(F.collect_set(code)).alias("agencies"),
         F.count_distinct("num_1").alias("n_calls"),

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.config import CALL_KEY, BoardConfig
-from callboard.functions.stamps import stamp_prefix, stamp_text, stamp_time, time_text
+from callboard.functions.stamps import next_time, stamp_prefix, stamp_text, stamp_time, time_text
 from callboard.operators.collect import LINE_ORDER, kept_lines
 from callboard.operators.ordered import first_rows, nulls_last_key
 from callboard.sources.schemas import BOARD_COLUMNS
@@ -99,9 +99,10 @@ def _call_windows(agency_event: DataFrame, first: datetime, n_ticks: int, config
     while ``ad_ts > stamp(tick - lookback)`` as text, i.e. through
     ``entry + lookback`` for a suffixed stamp and strictly before it for a bare one.
     """
-    entered = stamp_time("ad_ts")
+    entered = next_time("ad_ts")
     c = F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"), entered)
-    suffixed = (F.length("ad_ts") > 14).cast("int")
+    # a stamp that is no time itself sorts before the time it is taken for
+    suffixed = ((F.length("ad_ts") > 14) & stamp_time("ad_ts").isNotNull()).cast("int")
     tick = F.lit(config.tick_s)
 
     def last_index(window_min: int) -> Column:
@@ -238,7 +239,7 @@ def incident_text(evcom: DataFrame, config: BoardConfig = BoardConfig()) -> Data
     """Per incident, its first ``max_chars`` kept lines in order, with their 14-character times."""
     head = first_rows(kept_lines(evcom).select("eid", *LINE_ORDER), ["eid"], LINE_ORDER, max(config.max_chars, 1))
     return head.groupBy("eid").agg(
-        F.array_sort(
+        F.sort_array(
             F.collect_list(F.struct(nulls_last_key(LINE_ORDER).alias("k"), stamp_prefix("cdts").alias("c14"),
                                     F.col("comm")))
         ).alias("lines")
@@ -452,10 +453,13 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
     joined = base.join(st, [*(base[k].eqNullSafe(st[f"s_{k}"]) for k in CALL_KEY), base["i_at"] == st["s_i"]], "left")
 
     # A count merged before the key's first upsert uses the stored row's own agency.
-    units = arrival_units(sources.un_hi, config).select(
-        F.col("eid").alias("u_eid"), F.col("num_1").alias("u_num_1"), F.col("ag_id").alias("u_ag_id"), "units")
+    # and counts only if the sources hold a call of that agency.
+    calls = sources.agency_event.select("eid", "num_1", "ag_id", "ad_ts").distinct()
+    units = arrival_units(sources.un_hi, config).join(calls, ["eid", "num_1", "ag_id"]).select(
+        F.col("eid").alias("u_eid"), F.col("num_1").alias("u_num_1"), F.col("ag_id").alias("u_ag_id"),
+        F.col("ad_ts").alias("u_ad_ts"), "units")
     joined = joined.join(units, (joined["eid"] == units["u_eid"]) & (joined["num_1"] == units["u_num_1"])
-                         & (joined["ag_id"] == units["u_ag_id"]), "left")
+                         & (joined["ag_id"] == units["u_ag_id"]) & (joined["ad_ts"] == units["u_ad_ts"]), "left")
     j_star = F.when(F.col("k_first_up").isNull(), F.col("i_at")).otherwise(F.least(F.col("i_at"), F.col("k_first_up") - 1))
     seen_by = F.filter("units", lambda u: u["seen"] <= _tick_text(first, j_star, config.tick_s))
     early_count = F.when((j_star >= 0) & (F.size(seen_by) > 0),
@@ -474,7 +478,7 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
             cols.append(F.when(has_state & F.col("s.com_i").isNotNull(), F.col("s.comments")).otherwise(F.col(c)).alias(c))
         elif c == "unit_count":
             cols.append(F.coalesce(F.when(has_state, F.col("s.unit_count")), F.when(has_state, early_count),
-                                   F.col(c)).alias(c) if True else None)
+                                   F.col(c)).alias(c))
         elif c in CALL_KEY:
             cols.append(F.col(c))
         else:

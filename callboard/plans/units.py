@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import seconds_between, stamp_time
+from callboard.functions.stamps import hour_start, seconds_between, stamp_time
 
 CALL = ("eid", "num_1", "ag_id")
 UNIT_ON_CALL = ("eid", "num_1", "ag_id", "unid")
@@ -205,7 +205,7 @@ def approx_distinct_units_hourly(un_hi: DataFrame, method: str = "exact", rsd: f
     """Per agency and hour, the distinct active units (exact, or HyperLogLog++ with ``method="sketch"``)."""
     from callboard.plans.locations import distinct_count
 
-    return _timed(un_hi).groupBy("ag_id", F.date_trunc("hour", "at").alias("hour")).agg(
+    return _timed(un_hi).groupBy("ag_id", hour_start("at").alias("hour")).agg(
         distinct_count("unid", method, rsd).alias("units")
     )
 

@@ -57,7 +57,9 @@ SOURCE_SCHEMAS = {
     "evcom": EVCOM,
     "un_hi": UN_HI,
 }
-TABLE_SCHEMAS = {**SOURCE_SCHEMAS, "hot_board": BOARD}
+TRIGGERS = _schema("trigger_id bigint, subscriber_id bigint, address string, tycod string, sub_tycod string, min_units bigint")
+
+TABLE_SCHEMAS = {**SOURCE_SCHEMAS, "hot_board": BOARD, "triggers": TRIGGERS}
 
 #: Each source's own time: the stamp that says when its row came to exist.
 OWN_STAMP = {"agency_event": "ad_ts", "evcom": "cdts", "un_hi": "status_ts"}

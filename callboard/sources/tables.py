@@ -37,38 +37,9 @@ def read_raw(spark: SparkSession, location: str, name: str, schema: StructType |
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
-#: Inputs up to this estimated size may be spread over the cores.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Spread a small scan that yields fewer partitions than the cluster has cores.
-
-    A small table that sits in a single file or row group would otherwise run
-    every per-row step (noise patterns, stamp parsing) in one task. Inputs
-    above ``limit_bytes`` (by the optimizer's size estimate) are left alone,
-    since reshuffling a large table costs more than its splits lose. Both
-    checks only plan the scan; they run no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = _estimated_bytes(df)
-    if size is None or size > limit_bytes:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None,
                raw_filter: Column | None = None) -> DataFrame:
-    """A table with its declared schema, empty strings read as NULL, spread over the cores when small.
+    """A table with its declared schema, empty strings read as NULL.
 
     ``raw_filter`` applies to the stored values before empty strings become
     NULL, so a plain column comparison reaches the parquet scan as a pushed
@@ -77,7 +48,7 @@ def read_table(spark: SparkSession, location: str, name: str, schema: StructType
     raw = read_raw(spark, location, name, schema)
     if raw_filter is not None:
         raw = raw.where(raw_filter)
-    return blank_to_null(spread(raw))
+    return blank_to_null(raw)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import duckdb
 
 from callboard.jobs.reference_sql import reference_sql
 
-TABLES = ("agency_event", "common_event", "evcom", "un_hi", "hot_board")
+TABLES = ("agency_event", "common_event", "evcom", "un_hi", "hot_board", "triggers")
 
 
 def duck_rows(location: str, name: str) -> tuple[list[str], list[tuple]]:

@@ -8,9 +8,9 @@ import pytest
 from callboard.plans.cycle import empty_board, refresh
 from callboard.plans.replay import board_size_by_tick, boards_by_tick, replay_board, sources_as_of
 from callboard.plans.resume import resume_board
-from callboard.sources.schemas import BOARD
+from callboard.sources.schemas import AGENCY_EVENT, BOARD, COMMON_EVENT, EVCOM, UN_HI
 from callboard.sources.snapshots import publish_board
-from callboard.sources.tables import read_board, read_sources
+from callboard.sources.tables import Sources, read_board, read_sources
 from callboard.sources.workspace import run_dir
 
 
@@ -106,3 +106,39 @@ def test_resumed_boards_equal_the_loop_at_every_tick(spark, odd):
         rows = refresh(spark.createDataFrame(rows, BOARD), sources_as_of(src, t), t).collect()
         assert per_tick.get(t.strftime("%Y%m%d%H%M%S"), Counter()) == Counter(map(tuple, rows)), t
         t += timedelta(seconds=120)
+
+
+def made_up_sources(spark, calls, statuses):
+    """Sources of hand-made rows: calls (eid, ag_id, ad_ts) and arrivals (eid, ag_id, unid)."""
+    ids = sorted({c[0] for c in calls})
+    return Sources(
+        spark.createDataFrame([(e, a, "FIRE", None, t, t, None, f"N{e}", 1) for e, a, t in calls], AGENCY_EVENT),
+        spark.createDataFrame([(e, "1", None, "ELM", "ST", None, None) for e in ids], COMMON_EVENT),
+        spark.createDataFrame([(e, "20260314115800CS", 1, 1, 0, "smoke seen") for e in ids], EVCOM),
+        spark.createDataFrame([(e, f"N{e}", a, u, "AR", "20260314115900CS") for e, a, u in statuses], UN_HI),
+    )
+
+
+def test_replay_keeps_calls_whose_stamp_only_sorts_as_a_time(spark):
+    calls = [(1, "NPD", "20260314115960CS"), (2, "NPD", "20260314115860"), (3, "NPD", "20260314120000CS")]
+    src = made_up_sources(spark, calls, [(1, "NPD", "E1")])
+    first = datetime(2026, 3, 14, 12, 0)
+    for last in (datetime(2026, 3, 14, 12, 0), datetime(2026, 3, 14, 12, 12)):
+        rows, _ = loop_boards(spark, src, empty_board(spark), first, last)
+        assert len(rows) == 3
+        assert Counter(map(tuple, replay_board(src, first, last).collect())) == Counter(map(tuple, rows))
+
+
+def test_resume_counts_units_only_for_an_agency_with_a_call(spark):
+    stamp = "20260314115900CS"
+    src = made_up_sources(spark, [(1, "NPD", stamp), (2, "MED", stamp)], [(1, "MED", "M1"), (2, "MED", "M2")])
+    row = {"num_1": None, "ad_ts": stamp, "ag_id": "MED", "tycod": "FIRE"}
+    stored = spark.createDataFrame([
+        tuple((row | {"eid": e, "num_1": f"N{e}"}).get(f.name) for f in BOARD) for e in (1, 2)], BOARD)
+    start, until = datetime(2026, 3, 14, 12, 8), datetime(2026, 3, 14, 12, 12)
+    expected, _ = loop_boards(spark, src, stored, start + timedelta(seconds=120), until)
+    root = run_dir(spark, "test_resume_agency")
+    publish_board(stored, root, start)
+    got = resume_board(spark, src, root, until).collect()
+    assert {r.eid: r.unit_count for r in got} == {1: None, 2: 1}
+    assert Counter(map(tuple, got)) == Counter(map(tuple, expected))

@@ -1,9 +1,8 @@
-"""Text stamps parse to wall-clock times with no zone shift; small scans are spread, large ones not."""
+"""Text stamps parse to wall-clock times with no zone shift; hours too."""
 
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import is_readable, stamp_suffix, stamp_time, time_text
-from callboard.sources.tables import read_raw, spread
+from callboard.functions.stamps import hour_start, is_readable, next_time, stamp_suffix, stamp_time, time_text
 
 
 def test_stamps_ignore_the_session_zone(spark):
@@ -23,11 +22,19 @@ def test_stamps_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_spread_only_small_inputs(spark, sf001):
-    df = read_raw(spark, sf001, "evcom")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        assert spread(df).rdd.getNumPartitions() == cores
-    assert spread(df, limit_bytes=1).rdd.getNumPartitions() == df.rdd.getNumPartitions()
-    assert sorted(map(repr, spread(df).collect())) == sorted(map(repr, df.collect()))
-    assert spread(df).select(F.count(F.lit(1))).collect()[0][0] == df.count()
+def test_hours_ignore_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        df = spark.createDataFrame([("20260308023000CS",)], "s string").select(hour_start(stamp_time("s")).alias("h"))
+        assert df.dtypes == [("h", "timestamp_ntz")]
+        assert df.select(time_text(F.col("h")).alias("t")).first().t == "20260308020000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stamps_past_their_range_sort_before_the_next_time(spark):
+    stamps = ["20260314115959", "20260314115960CS", "20260314116000", "20260314240000", "2026-03-14 11:52:00", None]
+    df = spark.createDataFrame([(s,) for s in stamps], "s string")
+    got = [r.t for r in df.select(time_text(next_time("s")).alias("t")).collect()]
+    assert got == ["20260314115959", "20260314120000", "20260314120000", "20260315000000", None, None]
