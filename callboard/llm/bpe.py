@@ -21,16 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from callboard.llm.rows import read_table
+from callboard.llm.rows import read_table, row_groups
 
 #: The split rule of byte-level BPE vocabularies of this kind.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: From here on, libraries built for different Unicode versions class some characters differently.
 LATER_SCRIPTS = regex.compile("[԰-\U0010ffff]")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Characters whose distinct pieces form one trie, and encoded stretches a worker keeps before it starts afresh.
-GROUP_CHARS = 4_000_000
-MEMO_PIECES = 900_000
+#: Bytes of text whose distinct pieces form one trie, and encoded stretches in each half of a worker's memo.
+GROUP_BYTES = 2_000_000
+MEMO_PIECES = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,18 +40,28 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(parts: dict) -> dict[int, bytes]:
+    """The bytes of every token of a parsed vocabulary file; special tokens as they are written."""
+    letters = byte_letters()
+    known = {i: bytes(letters[c] for c in t) for t, i in parts["model"]["vocab"].items() if all(c in letters for c in t)}
+    return known | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+
+
+def decode_ids(ids: Iterable[int], bytes_of: dict[int, bytes]) -> str:
+    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class Codec:
-    """Encodes and decodes texts by a ``tokenizers`` JSON file with a byte-level BPE model."""
+    """Encodes texts by a ``tokenizers`` JSON file with a byte-level BPE model."""
 
     def __init__(self, config: str):
         self.config = config
         self.library: Tokenizer | None = None
         parts = json.loads(config)
-        letters = byte_letters()
         model = parts["model"]
-        self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in model["vocab"].items() if all(c in letters for c in t)}
+        self.bytes_of = token_bytes(parts)
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.bytes_of |= {i: t.encode() for t, i in added.items()}
         self.added = {t: np.array([i], np.int32).tobytes() for t, i in added.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.token = {b: i for i, b in self.bytes_of.items() if i not in added.values()}
@@ -67,6 +77,7 @@ class Codec:
         self.edges: dict[int, dict[int, list]] = {1: {}, 2: {}}
         self.apart: dict[tuple[int, int], bool] = {}
         self.memo = dict(self.added)
+        self.older: dict[str, bytes] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The tokens that stood at one end (1 left, 2 right) while ``token`` was merged: id, made in turn, absorbed in turn."""
@@ -151,7 +162,9 @@ class Codec:
     def learn(self, stretches: set[str]) -> None:
         """Add the encodings of stretches of text, and of their pieces, to the memo."""
         pieces = {s: self.pieces(s) for s in stretches}
-        self.memo.update(self.walk({p for ps in pieces.values() for p in ps}.difference(self.memo)))
+        parts = {p for ps in pieces.values() for p in ps}.difference(self.memo)
+        self.memo.update((p, self.older[p]) for p in parts.intersection(self.older))
+        self.memo.update(self.walk(parts.difference(self.older)))
         self.memo.update((s, b"".join(map(self.memo.__getitem__, ps))) for s, ps in pieces.items())
 
     def stretches(self, text: str) -> list[str]:
@@ -170,36 +183,17 @@ class Codec:
                 out.extend([" " + r for r in rest])
         return out
 
-    def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text. A special token written out in a text becomes that token's id."""
-        at = 0
-        while at < len(texts):
-            group, chars = [], 0
-            while at < len(texts) and chars < GROUP_CHARS:
-                group.append(self.stretches(texts[at] or ""))
-                chars += len(texts[at] or "")
-                at += 1
-            if len(self.memo) > MEMO_PIECES:
-                self.memo = dict(self.added)
-                self.apart.clear()
-            self.learn(set().union(*group).difference(self.memo))
-            for stretches in group:
-                yield np.frombuffer(b"".join(map(self.memo.__getitem__, stretches)), np.int32)
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
-
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(config: str) -> Codec:
-    """One codec per worker process, so its memo serves all batches."""
-    key = hash(config)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(config)
-    return _codecs[key]
+        if len(self.memo) > MEMO_PIECES:  # what is still in use comes back from the older half
+            self.memo, self.older = dict(self.added), self.memo
+        if len(self.apart) > MEMO_PIECES:
+            self.apart.clear()
+        stretches = [self.stretches(text or "") for text in texts]
+        new = set().union(*stretches).difference(self.memo)
+        self.memo.update((s, self.older[s]) for s in new.intersection(self.older))
+        self.learn(new.difference(self.older))
+        return [np.frombuffer(b"".join(map(self.memo.__getitem__, s)), np.int32) for s in stretches]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -213,9 +207,9 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary)
-        for texts in batches:
-            ids = list(codec.encode_batch(texts.to_pylist()))
+        codec = Codec(vocabulary)  # of this task alone, so that idle workers keep no memory
+        for texts, in row_groups(((b,) for b in batches), GROUP_BYTES):
+            ids = codec.encode_batch(texts.to_pylist())
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -227,9 +221,9 @@ def decode(tokens: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary)
-        for tokens in batches:
-            yield pa.array([codec.decode(t.values.to_pylist() if t.is_valid else []) for t in tokens], pa.string())
+        bytes_of = token_bytes(json.loads(vocabulary))
+        for tokens, in row_groups(((b,) for b in batches), GROUP_BYTES):
+            yield pa.array([decode_ids(t or (), bytes_of) for t in tokens.to_pylist()], pa.string())
 
     return bpe_decode(tokens)
 

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from callboard.llm.fm_index import FMIndex
-from callboard.llm.rows import read_table
+from callboard.llm.rows import read_table, row_groups
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Words of a benchmark item that must stand together in a document.
 WINDOW_WORDS = 10
-#: Characters of documents in one index, and of benchmark texts in one broadcast set of phrases.
-SHARD_CHARS = 8_000_000
+#: Bytes of documents in one index, and characters of benchmark texts in one broadcast set of phrases.
+SHARD_BYTES = 4_000_000
 PHRASE_SET_CHARS = 16_000_000
 
 FOUND = "struct<n_words:bigint,n_hit:bigint,hits:array<struct<start:int,end:int>>,items:array<string>>"
@@ -131,14 +131,8 @@ def _search(phrases: Phrases, spark: SparkSession):
 
     @F.arrow_udf(FOUND)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, before in batches:
-            texts, before, out, start, chars = texts.to_pylist(), before.to_pylist(), [], 0, 0
-            for end, text in enumerate(texts, 1):
-                chars += len(text or "")
-                if chars >= SHARD_CHARS or end == len(texts):
-                    out.extend(search_shard(texts[start:end], shared.value, before[start:end]))
-                    start, chars = end, 0
-            yield pa.array(out, FOUND_ARROW)
+        for texts, before in row_groups(batches, SHARD_BYTES):
+            yield pa.array(search_shard(texts.to_pylist(), shared.value, before.to_pylist()), FOUND_ARROW)
 
     return search
 

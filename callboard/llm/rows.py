@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +39,13 @@ def sample_share(rows: int, bound: int) -> float:
 def hash_sample(key: Column, share: float, salt: int = 0) -> Column:
     """True for about ``share`` of all keys, always the same ones."""
     return F.pmod(F.xxhash64(key.cast("string"), F.lit(salt)), F.lit(1_000_000)) < int(share * 1_000_000)
+
+
+def row_groups(batches: Iterator[tuple[pa.Array, ...]], limit: int) -> Iterator[tuple[pa.Array, ...]]:
+    """Batches of columns cut into neighbouring rows of about ``limit`` bytes, so that no batch is unpacked whole."""
+    for columns in batches:
+        size = max(1, len(columns[0]) * limit // max(columns[0].nbytes, 1))
+        for start in range(0, len(columns[0]), size):
+            yield tuple(c.slice(start, size) for c in columns)
+        del columns
+        pa.default_memory_pool().release_unused()
