@@ -8,14 +8,18 @@ pieces share are encoded once.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +51,35 @@ def token_bytes(parts: dict) -> dict[int, bytes]:
     return known | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
 
 
-def decode_ids(ids: Iterable[int], bytes_of: dict[int, bytes]) -> str:
-    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+class Decoder:
+    """Turns token ids back into texts: the bytes of all tokens lie in one array, from which whole batches are gathered."""
+
+    def __init__(self, bytes_of: dict[int, bytes]):
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of, default=-1) + 1)]
+        self.letters = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode_batch(self, tokens: pa.ListArray) -> list[str]:
+        """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
+        ids = tokens.flatten().to_numpy()
+        lengths = self.lengths[ids]
+        ends = np.append(0, np.cumsum(lengths))
+        raw = self.letters[np.repeat(self.starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = ends[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()))].tolist()
+        return [raw[start:end].decode("utf-8", "replace") for start, end in pairwise(cuts)]
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Python's search for reference cycles paused; encoding makes none, but so many lists that the search takes a quarter of the time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
 
 
 class Codec:
@@ -118,14 +148,15 @@ class Codec:
         with the one before it is the path that stays.
         """
         found: dict[str, bytes] = {}
-        path, last = b"", [0]  # last[n]: the last token of the first n bytes of path
+        path, last, begins = b"", [0], [0]  # last[n]: the last token of the first n bytes of path, begins[n]: where it begins
         open_starts = [[0]]  # of each prefix: where a token may begin that ends further on
         token_of, known = self.openings.get, self.apart.get
-        for word, piece in sorted((p.encode(), p) for p in pieces):
+        for piece in sorted(pieces):  # code points sort like their UTF-8 bytes
+            word = piece.encode()
             shared, most = 0, min(len(path), len(word))
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :], open_starts[shared + 1 :]
+            del last[shared + 1 :], begins[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 starts, still = open_starts[-1], []
                 for n, start in enumerate(starts):
@@ -142,6 +173,7 @@ class Codec:
                         if not fits:
                             continue
                     last.append(token)
+                    begins.append(start)
                     still += starts[n + 1 :]
                     break
                 still.append(end)
@@ -149,23 +181,24 @@ class Codec:
             path, ids, end = word, [], len(word)
             while end:
                 ids.append(last[end])
-                end -= len(self.bytes_of[last[end]])
+                end = begins[end]
             found[piece] = array("i", ids[::-1]).tobytes()
         return found
 
     def pieces(self, text: str) -> list[str]:
-        if LATER_SCRIPTS.search(text) is None:
-            return PIECE.findall(text)
+        if text.isascii() or LATER_SCRIPTS.search(text) is None:
+            plain_word = text[1:].isalpha() and (text[0] == " " or text[0].isalpha())
+            return [text] if plain_word else PIECE.findall(text)
         self.library = self.library or Tokenizer.from_str(self.config)
         return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
     def learn(self, stretches: set[str]) -> None:
         """Add the encodings of stretches of text, and of their pieces, to the memo."""
         pieces = {s: self.pieces(s) for s in stretches}
-        parts = {p for ps in pieces.values() for p in ps}.difference(self.memo)
+        parts = set(chain.from_iterable(pieces.values())).difference(self.memo)
         self.memo.update((p, self.older[p]) for p in parts.intersection(self.older))
         self.memo.update(self.walk(parts.difference(self.older)))
-        self.memo.update((s, b"".join(map(self.memo.__getitem__, ps))) for s, ps in pieces.items())
+        self.memo.update((s, b"".join(map(self.memo.__getitem__, ps))) for s, ps in pieces.items() if len(ps) != 1)
 
     def stretches(self, text: str) -> list[str]:
         """``text`` cut before single spaces, where a piece always ends; special tokens stand alone.
@@ -209,7 +242,8 @@ def encode(text: Column, vocabulary: str) -> Column:
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)  # of this task alone, so that idle workers keep no memory
         for texts, in row_groups(((b,) for b in batches), GROUP_BYTES):
-            ids = codec.encode_batch(texts.to_pylist())
+            with no_cycle_search():
+                ids = codec.encode_batch(texts.to_pylist())
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -221,9 +255,9 @@ def decode(tokens: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = token_bytes(json.loads(vocabulary))
+        decoder = Decoder(token_bytes(json.loads(vocabulary)))
         for tokens, in row_groups(((b,) for b in batches), GROUP_BYTES):
-            yield pa.array([decode_ids(t or (), bytes_of) for t in tokens.to_pylist()], pa.string())
+            yield pa.array(decoder.decode_batch(tokens), pa.string())
 
     return bpe_decode(tokens)
 
