@@ -262,7 +262,8 @@ def source_ingest(spark: SparkSession, location: str) -> DataFrame:
     """
     summary = None
     for name, (clean, held) in land_sources(spark, location, run_dir(spark, "source_ingest")).items():
-        written = spark.read.parquet(clean).agg(F.count(F.lit(1))).scalar()
+        # the schema is given because a partitioned table without rows has no file to take it from
+        written = spark.read.schema(_t(spark, location, name).schema).parquet(clean).agg(F.count(F.lit(1))).scalar()
         quarantined = spark.read.parquet(held).agg(F.count(F.lit(1))).scalar()
         row = spark.range(1).select(
             F.lit(name).alias("table_name"), (written + quarantined).alias("rows_read"),

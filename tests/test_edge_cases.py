@@ -1,9 +1,11 @@
 """Hand-built rows for window boundaries, NULL handling and repeated keys, refreshed at 12:00:00."""
 
+import os
 from datetime import datetime
 
 import pytest
 
+from callboard.jobs import reports
 from callboard.operators.collect import collect_calls, collect_comments, collect_unit_counts, recent_calls
 from callboard.operators.evict import evict_closed, evict_expired
 from callboard.operators.merge import merge_unit_counts, update_matched, upsert, upsert_calls
@@ -190,3 +192,11 @@ def test_staged_refresh_with_empty_sources(spark):
     kept = refresh(prior, sources(spark), AS_OF, staging=area).collect()
     area.empty()
     assert [r.eid for r in kept] == [2]
+
+
+def test_ingest_of_a_call_table_without_rows(spark, tmp_path):
+    for name in reports.SOURCES:
+        rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+        rows.limit(0 if name == "agency_event" else 5).write.parquet(f"{tmp_path}/{name}.parquet")
+    landed = {r.table_name: r.rows_read for r in reports.source_ingest(spark, str(tmp_path)).collect()}
+    assert landed == {name: 0 if name == "agency_event" else 5 for name in reports.SOURCES}
