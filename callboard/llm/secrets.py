@@ -29,6 +29,17 @@ class Rule:
     least: int = 0
 
 
+#: What parts the lines of a key: line breaks, also written as \n, and the marks of quotes, comments and string literals.
+LINE_GAP = r"""(?:\\[nr]|[\s>#*|"',+\\]){1,40}+"""
+ONE_BREAK = r"""(?:\\[nr]|["',+\x20\t]){0,9}+\r?\n?[>#*|"'+\x20\t]{0,40}+"""
+#: A private key reaches to its END line or, where that is missing, over header fields, lines of base64 and a short last line.
+KEY_NAME = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_END = rf"[^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_NAME}"
+KEY_LINES = (
+    rf"(?:{LINE_GAP}[A-Za-z][A-Za-z-]{{0,30}}:\x20[^\r\n\\]*+)*+(?:{LINE_GAP}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"""(?:{ONE_BREAK}(?:[A-Za-z0-9+/]{{1,15}}+={{1,2}}+|=?[A-Za-z0-9+/]{{1,15}}+(?=[\r\n\\"']|\Z))){{0,2}}+"""
+)
+
 #: Assigned passwords and tokens, access keys and long hexadecimal runs; then the tokens of widely used services.
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -36,7 +47,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {KEY_NAME}(?:{KEY_TO_END}|{KEY_LINES})?+"),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"sk_live_[A-Za-z0-9]{16,}"),

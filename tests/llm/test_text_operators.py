@@ -47,6 +47,29 @@ def test_redaction_joins_overlapping_secrets(spark):
         'é [SECRET]" b', "none", None]
 
 
+def test_redaction_removes_whole_private_keys(spark):
+    """The keys are random characters made up for the test."""
+    pick = random.Random(6)
+    lines = ["".join(pick.choices("ABCDEFabcdef0123456789+/", k=n)) for n in (64, 64, 64, 10)]
+    lines[-1] += "=="
+    pem, pgp = "RSA PRIVATE KEY-----", "PGP PRIVATE KEY BLOCK-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = {
+        "a\n-----BEGIN " + pem + "\n" + fields + "\n".join(lines) + "\n-----END " + pem + "\nb": "a\n[SECRET]\nb",
+        "a -----BEGIN " + pgp + "\nVersion: 1\n\n" + "\n".join(lines) + "\n=aB3d\n-----END " + pgp + " b": "a [SECRET] b",
+        '{"key": "-----BEGIN ' + pem + "\\n" + "\\n".join(lines) + "\\n-----END " + pem + '\\n"}': '{"key": "[SECRET]\\n"}',
+        "a\n-----BEGIN " + pem + "\n" + fields + "\n".join(lines) + "\n\nRegards\nb": "a\n[SECRET]\n\nRegards\nb",
+        "-----BEGIN " + pgp + "\r\n\r\n" + "\r\n".join(lines) + "\r\n=aB3d\r\n\r\nb": "[SECRET]\r\n\r\nb",
+        "> -----BEGIN " + pem + "\n> " + "\n> ".join(lines[:3]) + "\n> abc": "> [SECRET]",
+        "-----BEGIN " + pem + " " + " ".join(lines) + " and more": "[SECRET] and more",
+        "-----BEGIN " + pem + " starts a key.\nNote: none here": "[SECRET] starts a key.\nNote: none here",
+        "-----BEGIN " + pem + "\n" + "\n".join(lines * 20_000) + "\n-----END " + pem + " b": "[SECRET] b",
+        "-----BEGIN " + pem + "\n" + "\n".join(lines[:3] * 20_000) + "\n\nb c": "[SECRET]\n\nb c",
+    }
+    found = secrets.find_secrets(frame(spark, list(texts))).orderBy("doc_id")
+    assert [r.t for r in found.select(secrets.redact(F.col("text"), F.col("secrets")).alias("t")).collect()] == list(texts.values())
+
+
 def test_personal_data(spark):
     def luhn(value):
         digits = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(re.sub("[^0-9]", "", value)))]
