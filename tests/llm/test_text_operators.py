@@ -103,6 +103,29 @@ def test_licenses(spark):
     assert [r.n_words for r in rows] == [5, len(re.findall(r"\w+", notice)), 0, 0, 1]
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation, either version 3 of the License")
+    texts = {
+        header.format("program", "General"): ["gpl"], header.format("library", "Lesser General"): ["lgpl"],
+        header.format("program", "Affero General"): ["agpl"], header.format("library", "Library General"): ["lgpl"],
+        "GNU General Public License, version 2": ["gpl-2.0"], "under the GNU Lesser General Public License v2.1": ["lgpl-2.1"],
+        "Licensed under the GNU Affero General Public License, version 3": ["agpl-3.0"],
+        "Text: CC BY-NC 4.0": ["cc-by-nc-4.0"], "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"], "CC BY 3.0": ["cc-by-3.0"],
+        "Creative Commons Attribution-ShareAlike 2.5 License": ["cc-by-sa-2.5"],
+        "https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd-4.0"],
+        "Licensed under the Apache License, Version 1.1": [], "Apache License, Version 2.0; CC BY-ND 4.0": ["apache-2.0", "cc-by-nd-4.0"],
+    }
+    rows = licenses.find_licenses(frame(spark, list(texts))).orderBy("id").collect()
+    assert [[c.label for c in r.copies] for r in rows] == list(texts.values())
+
+
+def test_only_the_best_of_overlapping_copies_counts(spark):
+    notices = (("long", "a b c d e f g h"), ("short", "e f g h i"), ("next", "i j k l m"))
+    rows = licenses.find_licenses(frame(spark, ["a b c d e f g h i j k l m", "x e f g h i"]), notices=notices).orderBy("id").collect()
+    assert [[c.label for c in r.copies] for r in rows] == [["long", "next"], ["short"]]
+
+
 def test_tokens_equal_the_library(spark):
     texts = made_up_texts(300)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
