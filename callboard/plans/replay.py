@@ -20,8 +20,8 @@ module computes the same result as one plan:
    per incident serves every tick. Unit counts come from each unit's first
    arrival per call.
 
-Only calls whose entry stamp starts with a readable ``yyyyMMddHHmmss`` time
-are expanded; other entry layouts never pass the refresh's text cutoffs.
+Entry stamps are compared as text with the ticks' own stamps, as the refresh
+does, so calls whose stamp is short or no possible time take part too.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.config import CALL_KEY, BoardConfig
-from callboard.functions.stamps import next_time, stamp_prefix, stamp_text, stamp_time, time_text
+from callboard.functions.stamps import stamp_prefix, stamp_text, time_text
 from callboard.operators.collect import LINE_ORDER, kept_lines
 from callboard.operators.ordered import first_rows, nulls_last_key
 from callboard.sources.schemas import BOARD_COLUMNS
@@ -92,29 +92,35 @@ def sources_as_of(sources: Sources, tick: datetime) -> Sources:
     )
 
 
+def _ticks_before(text: Column, first: datetime, n_ticks: int, config: BoardConfig, minutes: float = 0) -> Column:
+    """How many ticks, each moved back by ``minutes``, have a stamp that sorts before ``text``; found by halving."""
+    start = first - timedelta(minutes=minutes)
+    stamps = F.split(F.lit(",".join(stamp_text(start + timedelta(seconds=i * config.tick_s)) for i in range(n_ticks))), ",")
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(n_ticks.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(stamps, at + step - 1) < text, at + step).otherwise(at))
+
+
 def _call_windows(agency_event: DataFrame, first: datetime, n_ticks: int, config: BoardConfig) -> DataFrame:
     """Distinct call versions with their tick ranges (indexes into the tick grid).
 
-    A call is visible from the first tick at or after its entry; it is recent
-    while ``ad_ts > stamp(tick - lookback)`` as text, i.e. through
-    ``entry + lookback`` for a suffixed stamp and strictly before it for a bare one.
+    As in the refresh, stamps are compared as text, so an entry need not be a
+    time. A call is visible from the first tick whose stamp is not before its
+    first 14 characters (``i0``) and recent while ``ad_ts > stamp(tick - lookback)``
+    (through ``i8`` and ``i25``); it expires after ``i_kept``.
     """
-    entered = next_time("ad_ts")
-    c = F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"), entered)
-    # a stamp that is no time itself sorts before the time it is taken for
-    suffixed = ((F.length("ad_ts") > 14) & stamp_time("ad_ts").isNotNull()).cast("int")
-    tick = F.lit(config.tick_s)
+    entered = stamp_prefix("ad_ts")
 
-    def last_index(window_min: int) -> Column:
-        return F.least(F.floor((c + F.lit(window_min * 60 - 1) + suffixed) / tick), F.lit(n_ticks - 1))
+    def last_index(text: Column, window_min: int) -> Column:
+        return _ticks_before(text, first, n_ticks, config, window_min) - 1
 
     return (
-        agency_event.where(entered.isNotNull())
+        agency_event.where(F.col("ad_ts").isNotNull())
         .distinct()
-        .withColumn("c", c)
-        .withColumn("i0", F.greatest(F.ceil(c / tick), F.lit(0)).cast("int"))
-        .withColumn("i8", last_index(config.lookback_min).cast("int"))
-        .withColumn("i25", last_index(config.unit_lookback_min).cast("int"))
+        .withColumn("i0", _ticks_before(entered, first, n_ticks, config))
+        .withColumn("i8", last_index(F.col("ad_ts"), config.lookback_min))
+        .withColumn("i25", last_index(F.col("ad_ts"), config.unit_lookback_min))
+        # a space sorts before every digit, so a tick with the same stamp counts too
+        .withColumn("i_kept", last_index(F.concat(entered, F.lit(" ")), config.retention_min))
     )
 
 
@@ -147,7 +153,8 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
     Columns: the key, ``i`` (tick index), ``i_last`` (the key's last window
     tick), ``present`` (row on the board after the tick), ``row`` (the call
     columns the row holds), ``com_i`` (tick whose comment text the row holds,
-    NULL for none), ``unit_count`` and ``entered_text`` (first 14 entry characters).
+    NULL for none), ``unit_count``, ``entered_text`` (first 14 entry
+    characters) and ``i_kept`` (last tick before the call expires).
     """
     n = tick_count(first, last, config.tick_s)
     versions = _call_windows(sources.agency_event, first, n, config)
@@ -163,7 +170,7 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
         F.max(F.struct("udts", "ag_id", "tycod", "sub_tycod", "xdts", "esz")).alias("v"),
         F.first("i8").alias("i8"),
         F.first("i25").alias("i_last"),
-        F.first("c").alias("c"),
+        F.first("i_kept").alias("i_kept"),
     )
     locations = sources.common_event.groupBy("eid").agg(F.max(F.struct(*LOCATION_COLUMNS)).alias("loc"))
     states = picked.join(locations, "eid", "left")
@@ -228,7 +235,7 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
         F.last(F.when((F.col("i") <= F.col("i8")) & has_text, F.col("i")), True).over(in_epoch).alias("com_i"),
         F.last(F.when(count_hit, count_value), True).over(in_epoch).alias("unit_count"),
         stamp_prefix("ad_ts").alias("entered_text"),
-        "c",
+        "i_kept",
         "epoch",
         "stored",
         "first_up",
@@ -321,7 +328,7 @@ def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config
     cnt = F.col("unit_count").isNotNull().cast("int")
     inside = F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))
     held_from = F.col("i_last") + 1
-    held_to = F.least(F.floor((F.col("c") + F.lit(config.retention_min * 60)) / F.lit(config.tick_s)), F.lit(n - 1))
+    held_to = F.col("i_kept")
     held = (F.col("i") == F.col("i_last")) & F.col("present") & (held_from <= held_to)
 
     def contribution(q, rows, coms, cnts, kind):

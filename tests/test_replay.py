@@ -129,6 +129,19 @@ def test_replay_keeps_calls_whose_stamp_only_sorts_as_a_time(spark):
         assert Counter(map(tuple, replay_board(src, first, last).collect())) == Counter(map(tuple, rows))
 
 
+def test_replay_compares_entry_stamps_as_text(spark):
+    """Short stamps, impossible days and other text, made up for the test, count as in the loop."""
+    stamps = ["202603010001", "20260229235900CS", "20260230", "20260301000000", "20260301000000CS", "2026030100019", "2026-03-01 00:01",
+              "20260301000x"]
+    src = made_up_sources(spark, [(i, "NPD", t) for i, t in enumerate(stamps)], [(1, "NPD", "E1")])
+    first, last = datetime(2026, 3, 1, 0, 0), datetime(2026, 3, 1, 0, 12)
+    rows, sizes = loop_boards(spark, src, empty_board(spark), first, last)
+    assert len(rows) == 7
+    assert Counter(map(tuple, replay_board(src, first, last).collect())) == Counter(map(tuple, rows))
+    got = {r.tick: (r.board_rows, r.with_comments, r.with_count) for r in board_size_by_tick(src, first, last).collect()}
+    assert got == sizes
+
+
 def test_resume_counts_units_only_for_an_agency_with_a_call(spark):
     stamp = "20260314115900CS"
     src = made_up_sources(spark, [(1, "NPD", stamp), (2, "MED", stamp)], [(1, "MED", "M1"), (2, "MED", "M2")])
