@@ -24,7 +24,7 @@ from callboard.llm.rows import hash_sample, read_table, sample_share, settle
 WORD = regex.compile(r"\p{L}+")
 #: Longer words are scored in parts of so many bytes.
 PART_BYTES = 32
-#: Documents to learn from, at most about so many, and rounds of expectation maximisation.
+#: Documents to learn each language from, at most about so many, and rounds of expectation maximisation.
 MAX_EXAMPLES = 20_000
 ROUNDS = 3
 #: Times a piece counts as seen in each language before any text is read.
@@ -158,12 +158,15 @@ def learn_languages(docs: DataFrame, pieces: list[bytes], id_col: str = "doc_id"
                     lang_col: str = "lang", max_examples: int = MAX_EXAMPLES, rounds: int = ROUNDS) -> LanguageModel:
     """Piece probabilities of every language in ``docs``; rows with a NULL id, text or language teach nothing.
 
-    At most about ``max_examples`` documents are read, chosen by a hash of their
-    id. What reaches the driver is one count per language and piece.
+    A language is learned from all its documents or, if it has more than
+    ``max_examples``, from about so many, chosen by a hash of their id; so a rare
+    language is learned however large the corpus is. What reaches the driver is one count per language and piece.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("id is not null and text is not null and lang is not null")
-    chosen = rows.where(hash_sample(F.col("id"), sample_share(rows.count(), max_examples)))
+    large = rows.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") > max_examples).collect()
+    chosen = rows.where(F.coalesce(*[
+        F.when(F.col("lang") == r.lang, hash_sample(F.col("id"), sample_share(r.n, max_examples))) for r in large], F.lit(True)))
     words = settle(
         chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("lang", "word").agg(F.count("*").alias("times"))

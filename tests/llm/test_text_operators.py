@@ -198,6 +198,12 @@ def test_learned_operators_on_held_out_rows(spark, sf01):
     assert named.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("double"))).first()[0] > 0.97
 
 
+def test_rare_languages_are_learned_in_a_large_corpus(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "'a' text", "if(id % 1000 = 0, concat('rare', id), 'common') lang")
+    model = language.learn_languages(docs, [b"a"], max_examples=10, rounds=0)
+    assert model.languages == ["common", "rare0", "rare1000", "rare2000", "rare3000", "rare4000"]
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
