@@ -27,6 +27,11 @@ def lookup_keys(url: Column) -> Column:
     return F.when(host_of(url) != "", F.array_distinct(F.concat(domains, F.array(page)))).otherwise(F.array().cast("array<string>"))
 
 
+def entry_key(entry: Column) -> Column:
+    """An entry as :func:`lookup_keys` writes it: the host in small letters, the path as it is."""
+    return F.concat(F.lower(F.regexp_extract(F.trim(entry), r"^[^/]*", 0)), F.regexp_extract(F.trim(entry), r"(?s)/.*", 0))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``(list_name, entry, since, until)`` from ``changes (list_name, entry, changed_at, listed)``.
 
@@ -34,7 +39,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     Of changes at the same moment the removal wins; adding twice changes
     nothing. Changes with a NULL in any of the four columns are ignored.
     """
-    known = changes.select("list_name", F.lower(F.trim("entry")).alias("entry"), "changed_at", "listed").dropna()
+    known = changes.select("list_name", entry_key(F.col("entry")).alias("entry"), "changed_at", "listed").dropna()
     known = known.groupBy("list_name", "entry", "changed_at").agg(F.min("listed").alias("listed"))
     history = Window.partitionBy("list_name", "entry").orderBy("changed_at")
     turns = known.withColumn("was", F.lag("listed", 1, False).over(history)).where("listed <> was")

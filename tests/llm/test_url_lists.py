@@ -20,3 +20,10 @@ def test_entries_hold_between_addition_and_removal(spark):
         ("http://bad.example/a", "2026-01-10", ["spam"]), ("http://bad.example/a", "2026-01-10", ["spam"]),
         ("http://bad.example/a", "2026-01-20", []), ("http://ok.example/", "2026-02-01", []),
         ("http://ok.example/page?q", "2026-02-01", ["adult"]), ("https://u@X.Bad.example:80/", "2026-01-19", ["adult", "spam"])]
+
+
+def test_page_entries_keep_the_letters_of_their_path(spark):
+    changes = spark.sql("select 'spam' list_name, 'Ok.example/Private' entry, timestamp '2026-01-01' changed_at, true listed")
+    urls = ["http://OK.example/Private", "http://ok.example/private", "http://ok.example/"]
+    captures = spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("url", "timestamp '2026-01-02' fetched_at")
+    assert {r.url: r.lists for r in judge_captures(captures, changes).collect()} == dict(zip(urls, (["spam"], [], [])))
