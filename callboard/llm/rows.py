@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.sources.workspace import shared_dir
+from callboard.sources.workspace import run_dir, shared_dir
+
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +27,23 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table in the session's shared folder.
+
+    The shuffle files behind it go as soon as it is written, so a job of many
+    such steps needs the disk of its largest step only. A stored table also has
+    a known size, by which Spark can choose how to join it.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, purpose)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def row_key(*columns: Column) -> Column:
     """A never-NULL key that only rows with equal values share; it spreads hot values of one column."""
     parts = [F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("-")) for c in columns]
