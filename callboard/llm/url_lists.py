@@ -18,18 +18,23 @@ def host_of(url: Column) -> Column:
     return F.regexp_replace(host, r"\.$", "")
 
 
+def place_key(host: Column, path: Column) -> Column:
+    """A host and a path in one text; a final slash makes no difference."""
+    return F.concat(host, F.regexp_replace(path, r"/+$", ""))
+
+
 def lookup_keys(url: Column) -> Column:
     """What an entry may name to meet a URL: its host, every parent domain, and host plus path."""
     parts = F.split(host_of(url), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     path = F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^?#]*)", 1)
-    page = F.concat(host_of(url), F.regexp_replace(path, r"/$", ""))
+    page = place_key(host_of(url), path)
     return F.when(host_of(url) != "", F.array_distinct(F.concat(domains, F.array(page)))).otherwise(F.array().cast("array<string>"))
 
 
 def entry_key(entry: Column) -> Column:
     """An entry as :func:`lookup_keys` writes it: the host in small letters, the path as it is."""
-    return F.concat(F.lower(F.regexp_extract(F.trim(entry), r"^[^/]*", 0)), F.regexp_extract(F.trim(entry), r"(?s)/.*", 0))
+    return place_key(F.lower(F.regexp_extract(F.trim(entry), r"^[^/]*", 0)), F.regexp_extract(F.trim(entry), r"(?s)/.*", 0))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:

@@ -27,3 +27,12 @@ def test_page_entries_keep_the_letters_of_their_path(spark):
     urls = ["http://OK.example/Private", "http://ok.example/private", "http://ok.example/"]
     captures = spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("url", "timestamp '2026-01-02' fetched_at")
     assert {r.url: r.lists for r in judge_captures(captures, changes).collect()} == dict(zip(urls, (["spam"], [], [])))
+
+
+def test_a_final_slash_makes_no_difference(spark):
+    changes = spark.createDataFrame([("spam", "bad.example/"), ("adult", "ok.example/page/")], "list_name string, entry string").selectExpr(
+        "list_name", "entry", "timestamp '2026-01-01' changed_at", "true listed")
+    urls = {"http://bad.example": ["spam"], "http://bad.example/a": ["spam"], "http://ok.example/page": ["adult"],
+            "http://ok.example/page/": ["adult"], "http://ok.example/page/2": [], "http://ok.example/": []}
+    captures = spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("url", "timestamp '2026-01-02' fetched_at")
+    assert {r.url: r.lists for r in judge_captures(captures, changes).collect()} == urls
