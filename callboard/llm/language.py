@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from callboard.llm.rows import hash_sample, read_table, sample_share, settle
 
 WORD = regex.compile(r"\p{L}+")
-#: Longer words are scored in parts of so many bytes.
-PART_BYTES = 32
+#: Bytes of the longest piece.
+PIECE_BYTES = 32
+#: In long words, probabilities are scaled up again after so many bytes, lest they vanish.
+SCALE_EVERY = 8
 #: Documents to learn each language from, at most about so many, and rounds of expectation maximisation.
 MAX_EXAMPLES = 20_000
 ROUNDS = 3
@@ -40,7 +42,7 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         pieces = {base64.b64decode(line.split()[0]).removeprefix(b" ") for line in f if line.strip()}
-    small = {p for p in pieces if len(p) <= PART_BYTES and regex.fullmatch(rb"[a-z\x80-\xff]+", p)}
+    small = {p for p in pieces if len(p) <= PIECE_BYTES and regex.fullmatch(rb"[a-z\x80-\xff]+", p)}
     return sorted(small | {bytes([b]) for b in range(256)})
 
 
@@ -61,6 +63,8 @@ class PieceTrie:
             if path:
                 self.child[nodes[path[:-1]], self.symbol[path[-1]]] = node
         self.piece_nodes = np.array([nodes[p] for p in pieces])
+        self.is_piece = np.zeros(self.size, bool)
+        self.is_piece[self.piece_nodes] = True
 
     def spell(self, parts: list[bytes], length: int) -> np.ndarray:
         return self.symbol[np.frombuffer(b"".join(parts), np.uint8).reshape(-1, length)]
@@ -74,32 +78,57 @@ class PieceTrie:
                 return
             yield end, node
 
-    def forward(self, letters: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """``[position, part, language]``: the summed probability of all segmentations up to each position."""
+    def forward(self, letters: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``[position, part, language]``: the summed probability of all segmentations up to each position.
+
+        It is the product of the first result and the exponential of the second.
+        """
         alpha = np.zeros((letters.shape[1] + 1, len(letters), chance.shape[1]))
+        scale, total = np.zeros_like(alpha), np.zeros(alpha.shape[1:])
         alpha[0] = 1
         for start in range(letters.shape[1]):
+            if start and start % SCALE_EVERY == 0:
+                total = total + np.log(alpha[start])
+                alpha[start : start + PIECE_BYTES] /= alpha[start].copy()
+            scale[start] = total
             for end, node in self.steps(letters, start):
                 alpha[end] += alpha[start] * chance[node]
-        return alpha
+        scale[-1] = total
+        return alpha, scale
 
     def expected(self, letters: np.ndarray, times: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """How often each node's piece is used, over all segmentations of parts seen ``times`` times in one language."""
-        alpha = self.forward(letters, chance[:, None])[:, :, 0]
-        beta = np.zeros_like(alpha)
+        alpha, scale = (x[:, :, 0] for x in self.forward(letters, chance[:, None]))
+        beta, total = np.zeros_like(alpha), -scale[-1]
         beta[-1] = times / alpha[-1]
         used = np.zeros(self.size)
         for start in range(letters.shape[1] - 1, -1, -1):
+            before = alpha[start] * np.exp(scale[start] + total)
             for end, node in self.steps(letters, start):
                 onward = chance[node] * beta[end]
                 beta[start] += onward
-                used += np.bincount(node, alpha[start] * onward, self.size)
+                used += np.bincount(node, before * onward, self.size)
+            if start and start % SCALE_EVERY == 0:
+                total = total + np.log(beta[start])
+                beta[start : start + PIECE_BYTES] /= beta[start].copy()
         return used
 
-
-def word_parts(word: str) -> list[bytes]:
-    raw = word.encode()
-    return [raw[i : i + PART_BYTES] for i in range(0, len(raw), PART_BYTES)]
+    def parts(self, word: str) -> list[bytes]:
+        """A word cut where no piece reaches across, so that its probability is the product of its parts'."""
+        raw = word.encode()
+        if len(raw) <= PIECE_BYTES:
+            return [raw]
+        letters = np.append(self.symbol[np.frombuffer(raw, np.uint8)], np.zeros(PIECE_BYTES, np.int64))
+        node, across = np.zeros(len(raw), np.int32), np.zeros(len(raw) + PIECE_BYTES + 1, np.int64)
+        start = np.arange(len(raw))
+        for size in range(1, PIECE_BYTES + 1):
+            node = self.child[node, letters[start + size - 1]]
+            start, node = start[node < self.size - 1], node[node < self.size - 1]
+            found = start[self.is_piece[node]]
+            across[found + 1] += 1
+            across[found + size] -= 1
+        cuts = np.flatnonzero(np.cumsum(across)[: len(raw)] == 0).tolist()
+        return [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
 
 
 def by_length(parts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,8 +136,9 @@ def by_length(parts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
     for length in np.unique(lengths):
         of = np.flatnonzero(lengths == length)
-        for i in range(0, len(of), 20_000):
-            yield int(length), of[i : i + 20_000]
+        step = max(1, 640_000 // max(int(length), PIECE_BYTES))
+        for i in range(0, len(of), step):
+            yield int(length), of[i : i + step]
 
 
 class LanguageModel:
@@ -126,13 +156,14 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        parts = [(i, p) for i, w in enumerate(words) for p in word_parts(w)]
+        parts = [(i, p) for i, w in enumerate(words) for p in self.trie.parts(w)]
         texts = [p for _, p in parts]
         owner = np.array([i for i, _ in parts])
         scores = np.zeros((len(words), len(self.languages)))
         for length, of in by_length(texts):
             letters = self.trie.spell([texts[i] for i in of], length)
-            np.add.at(scores, owner[of], np.log(self.trie.forward(letters, self.chance)[-1]))
+            alpha, scale = self.trie.forward(letters, self.chance)
+            np.add.at(scores, owner[of], np.log(alpha[-1]) + scale[-1])
         return scores
 
     def text_scores(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
@@ -195,7 +226,7 @@ def _piece_counts(model):
         for batch in batches:
             column = np.array([languages.index(x) for x in batch["lang"].to_pylist()], np.int64)
             times = batch["times"].to_numpy()
-            parts = [(i, p) for i, w in enumerate(batch["word"].to_pylist()) for p in word_parts(w)]
+            parts = [(i, p) for i, w in enumerate(batch["word"].to_pylist()) for p in trie.parts(w)]
             for lang in np.unique(column):
                 own = [(i, p) for i, p in parts if column[i] == lang]
                 texts = [p for _, p in own]
