@@ -24,7 +24,7 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Anything that may be an identifier: a run of name characters with six digits or an at sign.
-IDENTIFIER = r"(?<![\w@.+-])(?=(?:[^\s0-9]*+[0-9]){6}|[^\s@]*+@)[\w@.+-]++"
+IDENTIFIER = r"(?<![\w@.+-])(?=(?:[A-Za-z_@.+-]*+[0-9]){6}|[\w.+-]*+@)[\w@.+-]++"
 CONTEXT = r"(?:\p{L}++[^\p{L}\p{N}]{1,3})?\p{L}++[^\p{L}\p{N}]{0,3}$"
 CONTEXT_CHARS = 60
 #: Rounds of scoring; different known identifiers a pattern needs, and the score from which it is trusted.
@@ -97,8 +97,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``(id, base, found)`` per document: spans of fixed form, and all spans, as ``(start, place, end, kind)``.
 
     Positions count code points, ends are exclusive. A learned span never
-    overlaps one of fixed form. NULL and empty texts hold none. Other columns
-    of ``docs`` are ignored.
+    overlaps one of fixed form, and is judged by the last :data:`CONTEXT_CHARS`
+    characters before it. NULL and empty texts hold none. Other columns of
+    ``docs`` are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,6 +94,34 @@ def test_context_finds_personal_data_of_another_form(spark):
     assert {r.id: r.s for r in rows if r.id >= 40} == {40: "phone:18:30", 41: ""}
 
 
+def test_context_finds_most_identifiers_of_other_forms(spark):
+    """Numbers and addresses made up for the test, half of them in forms that the fixed patterns miss."""
+    pick = random.Random(10)
+    lead = {"phone": ["you can reach me on ", "my mobile number is ", "fax: "], "email": ["please write to ", "mail: "]}
+    texts, planted = [], {}
+    for i in range(400):
+        kind, known = pick.choice(list(lead)), i % 2 == 0
+        digits = "".join(pick.choices("0123456789", k=9))
+        value = {"phone": f"+1 {digits}0" if known else f"0{digits[:3]}-{digits[3:]}",
+                 "email": f"n{digits}@example.org" if known else f"n{digits}@localhost"}[kind]
+        texts.append(f"item {i}, " + pick.choice(lead[kind]) + value + " thanks")
+        if not known:
+            planted[i] = f"{kind}:{texts[-1].index(value)}:{texts[-1].index(value) + len(value)}"
+    texts += [f"order number {n} was sent" for n in range(10**6, 10**6 + 100)]
+    rows = personal.find_personal_data(frame(spark, texts)).select("id", written(F.col("found")).alias("s")).collect()
+    found = {r.id: r.s for r in rows}
+    assert sum(found[i] == s for i, s in planted.items()) >= 0.95 * len(planted)
+    assert not any(found[i] for i in range(400, len(texts)))
+
+
+def test_personal_data_in_a_million_characters_without_a_space(spark):
+    long = ["日本語、" * 250_000, "x" * 1_000_000, "日1" * 500_000, "a.b-" * 250_000 + "@"]
+    start = time.monotonic()
+    rows = personal.find_personal_data(frame(spark, [t + "a@b.cd" for t in long])).select("base").collect()
+    assert [len(r.base) for r in rows] == [1] * len(long)
+    assert time.monotonic() - start < 60
+
+
 def test_licenses(spark):
     notice = "you may not use this file except in compliance with the License. You may really obtain a copy of the License "
     notice += "at http://www.apache.org/licenses/LICENSE-2.0"
