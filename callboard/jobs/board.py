@@ -13,8 +13,9 @@ from callboard.operators import merge as merge_ops
 from callboard.operators.versions import latest_calls
 from callboard.plans import replay, resume
 from callboard.plans.cycle import board_changes, empty_board, key_audit, refresh, source_drift
+from callboard.plans.rounds import NotificationService
 from callboard.sources.schemas import AGENCY_EVENT
-from callboard.sources.snapshots import load_board, publish_board
+from callboard.sources.snapshots import load_board, newest_snapshot, publish_board
 from callboard.sources.staging import StagingArea
 from callboard.sources.tables import read_board, read_sources, read_table
 from callboard.sources.workspace import run_dir
@@ -110,35 +111,46 @@ def _refresh_sources(spark: SparkSession, location: str, as_of: datetime, config
 
 
 def _refresh_and_publish(spark: SparkSession, location: str, board: DataFrame, as_of: datetime,
-                         purpose: str, config: BoardConfig) -> DataFrame:
-    root = run_dir(spark, purpose)
-    staging = StagingArea(spark, f"{root}/staging")
-    new_board = refresh(board, _refresh_sources(spark, location, as_of, config), as_of, config, staging)
+                         root: str, config: BoardConfig) -> DataFrame:
+    """Refresh the newest board published under ``root``, or ``board`` if there is none, and publish the result there.
+
+    A time that is already published is not refreshed again.
+    """
+    found = newest_snapshot(spark, root)
+    if found and found[0] >= as_of:
+        return load_board(spark, root, as_of)
+    staging = StagingArea(spark, run_dir(spark, "staging"))
     try:
-        publish_board(new_board, f"{root}/snapshots", as_of)
+        new_board = refresh(load_board(spark, root) if found else board, _refresh_sources(spark, location, as_of, config),
+                            as_of, config, staging)
+        publish_board(new_board, root, as_of)
     finally:
         staging.empty()
-    return load_board(spark, f"{root}/snapshots", as_of)
+    return load_board(spark, root, as_of)
 
 
 def board_cycle(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON,
-                config: BoardConfig = BoardConfig()) -> DataFrame:
-    """One refresh of the stored board at ``as_of``, staged, published and read back."""
-    return _refresh_and_publish(spark, location, read_board(spark, location), as_of, "board_cycle", config)
+                config: BoardConfig = BoardConfig(), root: str | None = None) -> DataFrame:
+    """One refresh at ``as_of``, staged, published and read back.
+
+    Refreshes that share a ``root`` carry the board over: each starts from the
+    newest complete board there. The first starts from the stored ``hot_board``.
+    """
+    return _refresh_and_publish(spark, location, read_board(spark, location), as_of, root or run_dir(spark, "board_cycle"), config)
 
 
 def board_cold_start(spark: SparkSession, location: str, as_of: datetime = NOON,
                      config: BoardConfig = BoardConfig()) -> DataFrame:
     """The board built from nothing at ``as_of``, as after a lost state table."""
-    return _refresh_and_publish(spark, location, empty_board(spark), as_of, "board_cold_start", config)
+    return _refresh_and_publish(spark, location, empty_board(spark), as_of, run_dir(spark, "board_cold_start"), config)
 
 
 def board_snapshot_publish(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON,
-                           config: BoardConfig = BoardConfig()) -> DataFrame:
-    """Refresh, publish as the snapshot of ``as_of`` and load the newest complete snapshot."""
-    root = run_dir(spark, "board_snapshot_publish")
-    new_board = refresh(read_board(spark, location), _refresh_sources(spark, location, as_of, config), as_of, config)
-    publish_board(new_board, root, as_of)
+                           config: BoardConfig = BoardConfig(), root: str | None = None) -> DataFrame:
+    """Refresh the newest board under ``root``, publish it as the snapshot of ``as_of`` and load the newest complete one."""
+    root = root or run_dir(spark, "board_snapshot_publish")
+    board = load_board(spark, root) or read_board(spark, location)
+    publish_board(refresh(board, _refresh_sources(spark, location, as_of, config), as_of, config), root, as_of)
     return load_board(spark, root, as_of)
 
 
@@ -191,17 +203,35 @@ def board_change_feed(spark: SparkSession, location: str, first_tick: datetime =
 
 
 def board_resume(spark: SparkSession, location: str, as_of: datetime = HALF_PAST_NOON,
-                 published_at: datetime = NOON, config: BoardConfig = BoardConfig()) -> DataFrame:
-    """Restart after a stop: from the newest published board, run every missed tick in order.
+                 published_at: datetime = NOON, config: BoardConfig = BoardConfig(), root: str | None = None) -> DataFrame:
+    """Restart after a stop: from the newest board published under ``root``, run every missed tick in order.
+
+    Without one, the stored ``hot_board`` is taken as published at
+    ``published_at``. The missed ticks are computed in one pass and each tick's
+    board is published as a snapshot, so a crash part-way resumes from the last
+    finished tick.
+    """
+    root = root or run_dir(spark, "board_resume")
+    found = newest_snapshot(spark, root)
+    if not found:
+        publish_board(read_board(spark, location), root, published_at)
+    first = (found[0] if found else published_at) + timedelta(seconds=config.tick_s)
+    return resume.resume_board(spark, _replay_sources(spark, location, first, max(first, as_of), config), root, as_of, config)
+
+
+def notification_rounds(spark: SparkSession, location: str, as_of: datetime = HALF_PAST_NOON, published_at: datetime = NOON,
+                        config: BoardConfig = BoardConfig(), root: str | None = None) -> DataFrame:
+    """Whom each two-minute round up to ``as_of`` newly notifies of which call.
 
-    The stored board is taken as published at ``published_at``. The missed
-    ticks are computed in one pass and each tick's board is published as a
-    snapshot, so a crash part-way resumes from the last finished tick.
+    Runs that share a ``root`` go on where the last one stopped. The first takes
+    over the stored ``hot_board`` as left at ``published_at``.
     """
-    root = run_dir(spark, "board_resume")
-    publish_board(read_board(spark, location), root, published_at)
-    first = published_at + timedelta(seconds=config.tick_s)
-    return resume.resume_board(spark, _replay_sources(spark, location, first, as_of, config), root, as_of, config)
+    service = NotificationService(spark, root or run_dir(spark, "notification_rounds"), config)
+    triggers = read_table(spark, location, "triggers")
+    if not service.last_round():
+        service.start(read_board(spark, location), published_at, triggers)
+    service.run(lambda first, last: _replay_sources(spark, location, first, last, config), triggers, as_of)
+    return service.notices(as_of)
 
 
 def board_source_drift(spark: SparkSession, location: str) -> DataFrame:

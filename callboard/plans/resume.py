@@ -20,7 +20,7 @@ from callboard.config import BoardConfig
 from callboard.functions.stamps import stamp_text
 from callboard.plans.cycle import refresh
 from callboard.plans.replay import resumed_boards, sources_as_of
-from callboard.sources.snapshots import complete_snapshots, load_board, publish_board
+from callboard.sources.snapshots import load_board, newest_snapshot, publish_board
 from callboard.sources.tables import Sources
 
 
@@ -44,10 +44,10 @@ def resume_board(spark: SparkSession, sources: Sources, root: str, until: dateti
     recomputing it from its lineage.
     """
     while True:
-        labels = [x for x in complete_snapshots(spark, root) if x <= stamp_text(until)]
-        if not labels:
+        found = newest_snapshot(spark, root, until)
+        if not found:
             raise ValueError(f"no complete board snapshot under {root}")
-        last_done = datetime.strptime(labels[-1], "%Y%m%d%H%M%S")
+        last_done = found[0]
         ticks = missed_ticks(last_done, until, config.tick_s)[:chunk_ticks]
         if not ticks:
             return load_board(spark, root, until)
@@ -69,10 +69,10 @@ def catch_up_by_refresh(spark: SparkSession, sources: Sources | Callable[[dateti
     sources a refresh at that tick may use (so each tick can read only its
     recent slice); either way each tick sees them as of that tick.
     """
-    labels = [x for x in complete_snapshots(spark, root) if x <= stamp_text(until)]
-    if not labels:
+    found = newest_snapshot(spark, root, until)
+    if not found:
         raise ValueError(f"no complete board snapshot under {root}")
-    last_done = datetime.strptime(labels[-1], "%Y%m%d%H%M%S")
+    last_done = found[0]
     ticks = missed_ticks(last_done, until, config.tick_s)
     if not ticks:
         return load_board(spark, root, until)

@@ -21,19 +21,33 @@ from callboard.sources.workspace import list_children, path_exists
 PREFIX = "as_of="
 
 
+def snapshot_folder(root: str, label: str) -> str:
+    """The folder of one of :func:`complete_snapshots`."""
+    return f"{root.rstrip('/')}/{PREFIX}{label}"
+
+
 def snapshot_path(root: str, as_of: datetime) -> str:
-    return f"{root.rstrip('/')}/{PREFIX}{stamp_text(as_of)}"
+    return snapshot_folder(root, stamp_text(as_of))
+
+
+def free_snapshot_path(spark: SparkSession, root: str, as_of: datetime) -> str:
+    """Where to write the snapshot of ``as_of``: beside what a failed write of it may have left. Raises if it is complete."""
+    stamp = stamp_text(as_of)
+    if any(label.startswith(stamp) for label in complete_snapshots(spark, root)):
+        raise FileExistsError(f"the snapshot of {stamp} is already published under {root}")
+    tries = sum(name.startswith(f"{PREFIX}{stamp}") for name in list_children(spark, root))
+    return snapshot_folder(root, f"{stamp}-{tries}" if tries else stamp)
 
 
 def publish_board(board: DataFrame, root: str, as_of: datetime) -> str:
-    """Write ``board`` as the snapshot of ``as_of``; fails if that snapshot already exists."""
-    path = snapshot_path(root, as_of)
+    """Write ``board`` as the snapshot of ``as_of``; fails if that snapshot is already published."""
+    path = free_snapshot_path(board.sparkSession, root, as_of)
     board.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 
 def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Labels (14-character stamps) of snapshots whose write finished, oldest first."""
+    """Labels of snapshots whose write finished, oldest first: a 14-character stamp, perhaps with the number of the try."""
     labels = []
     for name in list_children(spark, root):
         if name.startswith(PREFIX) and path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
@@ -41,12 +55,17 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
     return sorted(labels)
 
 
-def load_board(spark: SparkSession, root: str, at_or_before: datetime | None = None) -> DataFrame | None:
-    """The newest complete snapshot labelled at or before ``at_or_before``; None if there is none."""
+def newest_snapshot(spark: SparkSession, root: str, at_or_before: datetime | None = None) -> tuple[datetime, str] | None:
+    """Time and folder of the newest complete snapshot, at most as new as ``at_or_before``; None if there is none."""
     labels = complete_snapshots(spark, root)
     if at_or_before is not None:
-        limit = stamp_text(at_or_before)
-        labels = [x for x in labels if x <= limit]
+        labels = [x for x in labels if x[:14] <= stamp_text(at_or_before)]
     if not labels:
         return None
-    return spark.read.schema(BOARD).parquet(f"{root.rstrip('/')}/{PREFIX}{labels[-1]}")
+    return datetime.strptime(labels[-1][:14], "%Y%m%d%H%M%S"), snapshot_folder(root, labels[-1])
+
+
+def load_board(spark: SparkSession, root: str, at_or_before: datetime | None = None) -> DataFrame | None:
+    """The newest complete snapshot labelled at or before ``at_or_before``; None if there is none."""
+    found = newest_snapshot(spark, root, at_or_before)
+    return spark.read.schema(BOARD).parquet(found[1]) if found else None
