@@ -3,8 +3,8 @@
 The four sources arrive as one stream (a union over a tagged, widened row).
 Each micro-batch:
 
-1. lands its rows, partitioned by batch id and table, overwriting its own
-   batch folder, so a replayed batch lands exactly once;
+1. lands its rows, partitioned by table, overwriting its own batch folder, so
+   a replayed batch lands exactly once, and merges small folders into larger ones;
 2. advances data time: the earliest, across the three timed sources, of the
    latest own stamp seen so far, so a tick runs only once every source has
    passed it;
@@ -18,55 +18,133 @@ When the stream has drained (``availableNow``), the remaining ticks up to
 ``last_tick`` are published from everything landed, so the final board equals
 the replay of the full history whatever the batch sizes, arrival order or
 restarts. Progress (stream offsets, landed rows, published ticks) lives under
-``root``.
+``root``. However many batches have run, a batch starts the same number of jobs
+and reads few folders.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from callboard.config import BoardConfig
-from callboard.functions.stamps import stamp_text, stamp_time
+from callboard.functions.stamps import cutoff_text, stamp_text, stamp_time
 from callboard.plans.replay import boards_by_tick
 from callboard.sources.schemas import BOARD, OWN_STAMP, SOURCE_SCHEMAS
 from callboard.sources.tables import Sources
-from callboard.sources.workspace import list_children, path_exists
+from callboard.sources.workspace import list_children, path_exists, remove_own
 from callboard.streaming.files import table_stream
 
 TABLE_TAG = "source_table"
 
 
-def _tagged(spark: SparkSession, location: str, max_files_per_trigger: int | None) -> DataFrame:
-    out = None
-    for name, schema in SOURCE_SCHEMAS.items():
-        s = table_stream(spark, location, name, schema, max_files_per_trigger).withColumn(TABLE_TAG, F.lit(name))
-        out = s if out is None else out.unionByName(s, allowMissingColumns=True)
-    return out
+def side_by_side(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all sources in one table, each marked with the name of its own."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        df.withColumn(TABLE_TAG, F.lit(name)) for name, df in tables.items()])
+
+
+#: Landed folders of one size that are merged into one of the next size.
+MERGE_AT = 8
+#: The columns of all sources side by side, as rows land.
+LANDED = StructType(list({f.name: f for schema in SOURCE_SCHEMAS.values() for f in schema}.values())).add(TABLE_TAG, StringType())
+PROGRESS = StructType([StructField(t, StringType()) for t in OWN_STAMP]).add(
+    "landed", ArrayType(StructType().add("folder", StringType()).add("size", IntegerType()))).add(
+    "boards", ArrayType(StructType().add("folder", StringType()).add("from_tick", StringType()).add("to_tick", StringType())))
+
+
+@dataclass
+class Progress:
+    """How far a stream has come: the latest own stamp seen per timed source, the landed folders in use
+    with their size (how often they were merged), and the folders of published boards with their ticks."""
+
+    latest: dict[str, str | None] = field(default_factory=lambda: dict.fromkeys(OWN_STAMP))
+    landed: list[tuple[str, int]] = field(default_factory=list)
+    boards: list[tuple[str, str, str]] = field(default_factory=list)
+
+    def folders(self) -> set[str]:
+        return {folder for folder, *_ in self.landed + self.boards}
 
 
 class BoardStream:
-    """Landing, progress and published boards of one board stream under ``root``."""
+    """Landing, progress and published boards of one board stream under ``root``.
+
+    A batch leaves one progress entry, which names every folder still in use; it
+    is written last, so a batch that fails part-way counts as not done and is
+    repeated from the entry before it. Folders that neither of the last two
+    entries names are removed if this process made them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, first_tick: datetime, last_tick: datetime,
                  config: BoardConfig = BoardConfig()):
         self.spark, self.root = spark, root.rstrip("/")
         self.first, self.last, self.config = first_tick, last_tick, config
+        self.made: set[str] = set()
 
-    # Landed rows.
+    # Progress entries: batch=000012, and batch=000012.end for what finish() publishes after batch 12.
+
+    def _entries(self) -> list[str]:
+        return sorted(n for n in list_children(self.spark, f"{self.root}/progress") if n.startswith("batch="))
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(TABLE_TAG).parquet(f"{self.root}/landed/batch={batch_id}")
+    def progress(self, before: int | None = None) -> tuple[str, Progress]:
+        """The newest complete entry and its name; with ``before``, only what earlier batches left."""
+        for name in reversed(self._entries()):
+            older = before is None or (not name.endswith(".end") and int(name[6:]) < before)
+            if older and path_exists(self.spark, f"{self.root}/progress/{name}/_SUCCESS"):
+                row = self.spark.read.schema(PROGRESS).parquet(f"{self.root}/progress/{name}").collect()[0]
+                return name, Progress({t: row[t] for t in OWN_STAMP}, [tuple(x) for x in row.landed], [tuple(x) for x in row.boards])
+        return "", Progress()
 
-    def landed_sources(self, upto_batch: int, entered_from: str) -> Sources:
-        """Landed rows of batches up to ``upto_batch``; calls entered from ``entered_from`` on, and
-        the comment, status and location rows of their incidents."""
-        landed = self.spark.read.parquet(f"{self.root}/landed").where(F.col("batch") <= upto_batch)
+    def _save(self, name: str, done: Progress) -> None:
+        row = (*done.latest.values(), done.landed, done.boards)
+        path = self._make(f"progress/{name}")
+        self.spark.createDataFrame([row], PROGRESS).coalesce(1).write.mode("overwrite").parquet(path)
+
+    def _make(self, folder: str) -> str:
+        self.made.add(folder)
+        return f"{self.root}/{folder}"
+
+    def _clean(self, keep: set[str]) -> None:
+        for folder in self.made - keep:
+            remove_own(self.spark, f"{self.root}/{folder}")
+        self.made &= keep
+
+    # Landed rows.
+
+    def rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], LANDED)
+        reader = self.spark.read.schema(LANDED)
+        return reduce(DataFrame.unionByName, [reader.parquet(f"{self.root}/{f}") for f in folders])
+
+    def merged(self, landed: list[tuple[str, int]], batch_id: int, entered_from: str) -> list[tuple[str, int]]:
+        """``landed`` with every :data:`MERGE_AT` folders of a size merged into one, clustered by incident.
+
+        So the number of folders grows with the logarithm of the number of
+        batches. Calls entered before ``entered_from`` are dropped: no later
+        tick shows them. Other rows stay, as a new call may name an old incident.
+        """
+        size = 0
+        while len(same := [f for f, s in landed if s == size]) >= MERGE_AT:
+            live = self.rows(same).where((F.col(TABLE_TAG) != "agency_event") | (F.col("ad_ts") >= entered_from))
+            folder = f"landed/merged={batch_id}-{size}"
+            live.repartitionByRange(TABLE_TAG, "eid").sortWithinPartitions(TABLE_TAG, "eid").write.mode("overwrite").partitionBy(
+                TABLE_TAG).parquet(self._make(folder))
+            size += 1
+            landed = [x for x in landed if x[0] not in same] + [(folder, size)]
+        return landed
+
+    def landed_sources(self, landed: list[tuple[str, int]], entered_from: str) -> Sources:
+        """Calls entered from ``entered_from`` on, and the comment, status and location rows of their incidents."""
+        rows = self.rows([folder for folder, _ in landed])
 
         def table(name: str) -> DataFrame:
-            return landed.where(F.col(TABLE_TAG) == name).select(*SOURCE_SCHEMAS[name].fieldNames())
+            return rows.where(F.col(TABLE_TAG) == name).select(*SOURCE_SCHEMAS[name].fieldNames())
 
         calls = table("agency_event").where(F.col("ad_ts") >= F.lit(entered_from))
         incidents = calls.select("eid").distinct()
@@ -81,109 +159,73 @@ class BoardStream:
             un_hi=table("un_hi").where(in_range).join(incidents, "eid", "left_semi"),
         )
 
-    # Progress: the latest own stamp seen per timed source, cumulative over batches.
-
-    def _progress(self, before: int) -> dict[str, str | None]:
-        done = [
-            int(n.split("=", 1)[1]) for n in list_children(self.spark, f"{self.root}/progress")
-            if n.startswith("batch=") and int(n.split("=", 1)[1]) < before
-            and path_exists(self.spark, f"{self.root}/progress/{n}/_SUCCESS")
-        ]
-        if not done:
-            return {t: None for t in OWN_STAMP}
-        row = self.spark.read.parquet(f"{self.root}/progress/batch={max(done)}").collect()[0]
-        return {t: row[t] for t in OWN_STAMP}
-
-    def advance(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        """Record the batch's progress and return the data time reached (None before all sources start)."""
+    def _latest(self, batch: DataFrame, before: dict[str, str | None]) -> dict[str, str | None]:
+        """The latest own stamp seen per timed source, this batch included."""
         seen = batch.groupBy(TABLE_TAG).agg(
             F.max(F.when(F.col(TABLE_TAG) == "agency_event", stamp_time("ad_ts"))
                   .when(F.col(TABLE_TAG) == "evcom", stamp_time("cdts"))
                   .when(F.col(TABLE_TAG) == "un_hi", stamp_time("status_ts"))).alias("latest")
-        ).collect()
-        prev = self._progress(batch_id)
-        latest = dict(prev)
-        for r in seen:
-            if r[TABLE_TAG] in OWN_STAMP and r["latest"] is not None:
-                text = stamp_text(r["latest"])
-                latest[r[TABLE_TAG]] = max(text, prev[r[TABLE_TAG]] or text)
-        self.spark.createDataFrame([tuple(latest[t] for t in OWN_STAMP)], ", ".join(f"{t} string" for t in OWN_STAMP)) \
-            .write.mode("overwrite").parquet(f"{self.root}/progress/batch={batch_id}")
-        if any(v is None for v in latest.values()):
-            return None
-        return datetime.strptime(min(latest.values()), "%Y%m%d%H%M%S")
-
-    # Published boards: {root}/boards/batch={id} holds the boards of the ticks the batch
-    # published (a ``tick`` column, rows sorted by tick so a tick's row groups are
-    # found from parquet statistics); {root}/published/batch={id} records the tick range
-    # once the boards are written, which is what makes them visible.
-
-    def published(self) -> dict[str, int]:
-        """Each published tick and the latest batch that published it."""
-        out: dict[str, int] = {}
-        tick_s = timedelta(seconds=self.config.tick_s)
-        for n in list_children(self.spark, f"{self.root}/published"):
-            if not n.startswith("batch=") or not path_exists(self.spark, f"{self.root}/published/{n}/_SUCCESS"):
-                continue
-            b = int(n.split("=", 1)[1])
-            row = self.spark.read.parquet(f"{self.root}/published/{n}").collect()[0]
-            t, end = datetime.strptime(row["from_tick"], "%Y%m%d%H%M%S"), datetime.strptime(row["to_tick"], "%Y%m%d%H%M%S")
-            while t <= end:
-                label = stamp_text(t)
-                if out.get(label, -1) < b:
-                    out[label] = b
-                t += tick_s
-        return out
-
-    def last_published(self, before_batch: int | None = None) -> datetime | None:
-        ticks = [t for t, b in self.published().items() if before_batch is None or b < before_batch]
-        return datetime.strptime(max(ticks), "%Y%m%d%H%M%S") if ticks else None
-
-    def publish_ticks(self, batch_id: int, upto: datetime) -> None:
-        """Publish the board after each tick from the last one published before this batch through ``upto``."""
-        tick_s = self.config.tick_s
-        prev = self.last_published(before_batch=batch_id)
-        start = prev if prev is not None else self.first
-        upto = min(upto, self.last)
+        ).where("latest is not null").collect()
+        new = {r[TABLE_TAG]: stamp_text(r["latest"]) for r in seen}
+        return {t: max(filter(None, (before[t], new.get(t))), default=None) for t in OWN_STAMP}
+
+    # Boards: a folder holds the boards of the ticks a batch published, sorted by their ``tick`` column,
+    # so a tick's row groups are found from parquet statistics.
+
+    def _start(self, done: Progress) -> datetime:
+        """The last published tick, whose board later rows may still change."""
+        return datetime.strptime(max(to for *_, to in done.boards), "%Y%m%d%H%M%S") if done.boards else self.first
+
+    def _entered_from(self, start: datetime) -> str:
+        """Calls entered earlier are on no board from ``start`` on."""
+        return stamp_text(start - timedelta(minutes=self.config.retention_min, seconds=self.config.tick_s))
+
+    def publish_ticks(self, folder: str, done: Progress, upto: datetime) -> None:
+        """Publish the board after each tick from the last published one through ``upto``; boards past retention are let go."""
+        start, upto = self._start(done), min(upto, self.last)
         if upto < start:
             return
-        horizon = start - timedelta(minutes=self.config.retention_min, seconds=tick_s)
-        sources = self.landed_sources(batch_id, stamp_text(horizon))
+        sources = self.landed_sources(done.landed, self._entered_from(start))
         boards = boards_by_tick(sources, self.first, upto, self.config, from_tick=start)
-        boards.sortWithinPartitions("tick").write.mode("overwrite").parquet(f"{self.root}/boards/batch={batch_id}")
-        self.spark.createDataFrame([(stamp_text(start), stamp_text(upto))], "from_tick string, to_tick string") \
-            .write.mode("overwrite").parquet(f"{self.root}/published/batch={batch_id}")
+        boards.sortWithinPartitions("tick").write.mode("overwrite").parquet(self._make(folder))
+        oldest = cutoff_text(start, self.config.retention_min)
+        done.boards = [b for b in done.boards if b[2] >= oldest] + [(folder, stamp_text(start), stamp_text(upto))]
 
     def board_at(self, tick: datetime) -> DataFrame:
-        """The published board after ``tick`` (from the latest batch that published it)."""
+        """The published board after ``tick``, from the latest batch that published it; boards older than the retention are gone."""
         label = stamp_text(tick)
-        batch = self.published().get(label)
-        if batch is None:
+        found = [folder for folder, start, end in self.progress()[1].boards if start <= label <= end]
+        if not found:
             return self.spark.createDataFrame([], BOARD)
-        boards = self.spark.read.parquet(f"{self.root}/boards/batch={batch}")
+        boards = self.spark.read.schema(StructType(BOARD.fields[:]).add("tick", StringType())).parquet(f"{self.root}/{found[-1]}")
         return boards.where(F.col("tick") == F.lit(label)).select(*BOARD.fieldNames())
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.land(batch, batch_id)
-        landed = self.spark.read.parquet(f"{self.root}/landed/batch={batch_id}")
-        reached = self.advance(landed, batch_id)
-        if reached is not None and reached >= self.first:
-            floor = self.first + timedelta(seconds=(reached - self.first).total_seconds() // self.config.tick_s
-                                           * self.config.tick_s)
-            self.publish_ticks(batch_id, floor)
+        name, done = self.progress(before=batch_id)
+        before, folder = done.folders(), f"landed/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy(TABLE_TAG).parquet(self._make(folder))
+        done.latest = self._latest(self.rows([folder]), done.latest)
+        done.landed = self.merged([*done.landed, (folder, 0)], batch_id, self._entered_from(self._start(done)))
+        if all(done.latest.values()):
+            reached = datetime.strptime(min(done.latest.values()), "%Y%m%d%H%M%S")
+            ticks = (reached - self.first) // timedelta(seconds=self.config.tick_s)
+            if ticks >= 0:
+                self.publish_ticks(f"boards/batch={batch_id}", done, self.first + timedelta(seconds=ticks * self.config.tick_s))
+        entry = f"batch={batch_id:06d}"
+        self._save(entry, done)
+        self._clean(before | done.folders() | {f"progress/{name}", f"progress/{entry}"})
 
     def finish(self) -> None:
         """Once every row has arrived: publish every tick through ``last_tick`` from all landed rows."""
-        batches = [int(n.split("=", 1)[1]) for n in list_children(self.spark, f"{self.root}/landed")
-                   if n.startswith("batch=")]
-        published = list(self.published().values())
-        final = max(batches + published + [-1]) + 1
-        if batches:
-            self.publish_ticks(final, self.last)
+        name, done = self.progress(before=1 << 60)
+        if name and self.progress()[0] == name:
+            self.publish_ticks(f"boards/end={name[6:]}", done, self.last)
+            self._save(f"{name}.end", done)
 
 
 def start_board_stream(spark: SparkSession, location: str, stream: BoardStream, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None):
-    rows = _tagged(spark, location, max_files_per_trigger)
+    rows = side_by_side({name: table_stream(spark, location, name, schema, max_files_per_trigger)
+                         for name, schema in SOURCE_SCHEMAS.items()})
     writer = rows.writeStream.foreachBatch(stream.on_batch).option("checkpointLocation", f"{stream.root}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
