@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callboard.plans import calls as call_plans
 from callboard.plans import comments as comment_plans
 from callboard.plans import locations as location_plans
-from callboard.plans import quality
+from callboard.plans import quality, timeline
 from callboard.plans import units as unit_plans
 from callboard.functions.stamps import stamp_time
 from callboard.sources.tables import read_raw, read_table
@@ -22,6 +22,14 @@ def _t(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_table(spark, location, name)
 
 
+def incident_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """Per incident, one ordered log of its calls, cleaned comments and unit statuses."""
+    entries = timeline.entries(*(_t(spark, location, n) for n in ("agency_event", "evcom", "un_hi")))
+    path = run_dir(spark, "incident_timeline")
+    timeline.numbered_ranges(entries).write.parquet(path)
+    return timeline.incident_timeline(spark.read.parquet(path))
+
+
 # Comments.
 
 def noise_line_flags(spark: SparkSession, location: str) -> DataFrame:

@@ -26,28 +26,27 @@ def clean_triggers(triggers: DataFrame) -> DataFrame:
     return triggers.withColumn("address", clean_part("address")).select(*TRIGGER_COLUMNS).distinct()
 
 
-def meetings(calls: DataFrame, triggers: DataFrame, any_units: bool = False) -> DataFrame:
+def meetings(calls: DataFrame, triggers: DataFrame) -> DataFrame:
     """Each trigger's columns (``t_`` before their names) beside the calls that meet its conditions.
 
     ``calls`` has the columns ``address``, ``tycod``, ``sub_tycod`` and
-    ``unit_count``. With ``any_units`` the least number of units is not judged;
-    triggers that set no other condition are then left out.
+    ``unit_count``.
     """
     named = triggers.select(*[F.col(c).alias(f"t_{c}") for c in TRIGGER_COLUMNS])
 
     def holds(name: str) -> Column:
         return F.col(f"t_{name}").isNull() | (F.col(f"t_{name}") == F.col(name))
 
-    enough = F.lit(any_units) | F.col("t_min_units").isNull() | (F.col("unit_count") >= F.col("t_min_units"))
+    enough = F.col("t_min_units").isNull() | (F.col("unit_count") >= F.col("t_min_units"))
     parts, earlier = [], F.lit(True)
     for key in ("address", "tycod", "sub_tycod"):
         own = named.where(earlier & F.col(f"t_{key}").isNotNull())
         parts.append(calls.join(own, F.col(key) == F.col(f"t_{key}")).where(holds("tycod") & holds("sub_tycod") & enough))
         earlier = earlier & F.col(f"t_{key}").isNull()
-    if not any_units:  # a call with n units meets the thresholds 0 to n
-        own = named.where(earlier & F.col("t_min_units").isNotNull()).withColumn("reached", F.greatest("t_min_units", F.lit(0)))
-        steps = calls.where("unit_count >= 0").withColumn("reached", F.explode(F.sequence(F.lit(0).cast("bigint"), "unit_count")))
-        parts.append(steps.join(own, "reached").drop("reached"))
+    # a call with n units meets the thresholds 0 to n
+    own = named.where(earlier & F.col("t_min_units").isNotNull()).withColumn("reached", F.greatest("t_min_units", F.lit(0)))
+    steps = calls.where("unit_count >= 0").withColumn("reached", F.explode(F.sequence(F.lit(0).cast("bigint"), "unit_count")))
+    parts.append(steps.join(own, "reached").drop("reached"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -63,28 +62,42 @@ def trigger_history(triggers: DataFrame, agency_event: DataFrame, common_event:
     """Per trigger, the calls and incidents it would have caught, and its calls if no number of units were asked for.
 
     A call may have several addresses; one that equals the trigger's is enough.
+    Calls are counted once per different set of conditions and number of arrived
+    units, however many triggers set it, and each trigger adds up the counts
+    that reach its threshold.
     """
     triggers = clean_triggers(triggers)
+    named = ["address", "tycod", "sub_tycod"]
+
+    def same(a: DataFrame, b: DataFrame) -> list[Column]:
+        return [a[c].eqNullSafe(b[c]) for c in named]
+
     call = ["eid", "num_1", "ag_id", "ad_ts"]
-    calls = latest_calls(agency_event).select(*call, "tycod", "sub_tycod").join(
-        call_arrived_units(agency_event, un_hi), call, "left")
-    placed = calls.join(incident_addresses(common_event), "eid")
-    unplaced = calls.withColumn("address", F.lit(None).cast("string"))
-    by_address, others = triggers.where("address is not null"), triggers.where("address is null")
-    by = [F.col(f"t_{c}") for c in TRIGGER_COLUMNS]
-
-    def tally(any_units: bool, *counts: Column) -> DataFrame:
-        met = meetings(placed, by_address, any_units).unionByName(meetings(unplaced, others, any_units))
-        return met.groupBy(*by).agg(*counts)
-
-    caught = tally(False, F.count("*").alias("calls"), F.count_distinct("eid").alias("incidents"))
-    whole = tally(True, F.count("*").alias("any_units"))
-    found = triggers
-    for counts in (caught, whole):
-        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"t_{c}")) for c in TRIGGER_COLUMNS])
-        found = found.join(counts, same, "left").drop(*[f"t_{c}" for c in TRIGGER_COLUMNS])
-    only_units = F.col("min_units").isNotNull() & F.coalesce("address", "tycod", "sub_tycod").isNull()
-    total = calls.agg(F.count("*").alias("all_calls"))  # one row
-    return found.join(total).select(
-        *TRIGGER_COLUMNS, F.coalesce("calls", F.lit(0)).alias("calls"), F.coalesce("incidents", F.lit(0)).alias("incidents"),
-        F.when(only_units, F.col("all_calls")).otherwise(F.coalesce("any_units", F.lit(0))).alias("calls_any_units"))
+    calls = latest_calls(agency_event).select(*call, "tycod", "sub_tycod").join(call_arrived_units(agency_event, un_hi), call, "left")
+    places = incident_addresses(common_event).groupBy("eid").agg(F.collect_set("address").alias("places"))
+    # what a trigger may ask of a call: one of its values or, as NULL, anything
+    none = F.lit(None).cast("string")
+    met = calls.join(places, "eid", "left").select(
+        "eid", "unit_count", *[F.array_distinct(F.array(none, F.col(c))).alias(c) for c in ("tycod", "sub_tycod")],
+        F.concat(F.array(none), F.coalesce("places", F.array().cast("array<string>"))).alias("address"))
+    for c in named:
+        met = met.withColumn(c, F.explode(c))
+    wanted = triggers.select(*named).distinct()
+    met = met.join(wanted, same(met, wanted), "left_semi").groupBy(*named, "eid", "unit_count").agg(F.count("*").alias("calls"))
+    # an incident reaches a threshold with the call that most units arrived on
+    incident = met.groupBy(*named, "eid").agg(
+        F.collect_list(F.struct("unit_count", "calls", F.lit(0).alias("incidents"))).alias("calls"),
+        F.struct(F.max("unit_count").alias("unit_count"), F.lit(0).cast("bigint").alias("calls"), F.lit(1).alias("incidents")).alias("top"))
+    steps = incident.select(*named, F.inline(F.concat("calls", F.array("top")))).groupBy(*named, "unit_count").agg(
+        F.sum("calls").alias("calls"), F.sum("incidents").alias("incidents"))
+    steps = steps.groupBy(*named).agg(F.collect_list(F.struct("unit_count", "calls", "incidents")).alias("steps"))
+
+    def total(what: str, reached: Column) -> Column:
+        found = F.filter("steps", lambda s: reached | (s["unit_count"] >= F.col("min_units")))
+        summed = F.aggregate(found, F.lit(0).cast("bigint"), lambda n, s: n + s[what])
+        return F.when(F.coalesce(*named, F.col("min_units").cast("string")).isNotNull(), F.coalesce(summed, F.lit(0))).otherwise(F.lit(0))
+
+    found = triggers.join(steps, same(triggers, steps), "left").select(*[triggers[c] for c in TRIGGER_COLUMNS], "steps")
+    return found.select(
+        *TRIGGER_COLUMNS, total("calls", F.col("min_units").isNull()).alias("calls"),
+        total("incidents", F.col("min_units").isNull()).alias("incidents"), total("calls", F.lit(True)).alias("calls_any_units"))
