@@ -73,21 +73,24 @@ def collect_unit_counts(spark: SparkSession, location: str, as_of: datetime = NO
 def upsert_calls(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board after upserting the calls collected at ``as_of``."""
     src = _recent_sources(spark, location, as_of, 8)
-    calls = collect_ops.collect_calls(src.agency_event, src.common_event, as_of)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, 8)
+    calls = collect_ops.collect_calls(src.agency_event, collect_ops.within_range(src.common_event, bounds), as_of)
     return merge_ops.upsert_calls(read_board(spark, location), calls)
 
 
 def merge_comments(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board with comments replaced from the text collected at ``as_of``."""
     src = _recent_sources(spark, location, as_of, 8)
-    comments = collect_ops.collect_comments(src.agency_event, src.evcom, as_of)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, 8)
+    comments = collect_ops.collect_comments(src.agency_event, collect_ops.within_range(src.evcom, bounds), as_of)
     return merge_ops.merge_comments(read_board(spark, location), comments)
 
 
 def merge_unit_counts(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH_AFTER_NOON) -> DataFrame:
     """The stored board with unit counts replaced from the counts collected at ``as_of``."""
     src = _recent_sources(spark, location, as_of, 25)
-    counts = collect_ops.collect_unit_counts(src.agency_event, src.un_hi, as_of)
+    bounds = collect_ops.incident_range(src.agency_event, as_of, 25)
+    counts = collect_ops.collect_unit_counts(src.agency_event, collect_ops.within_range(src.un_hi, bounds), as_of)
     return merge_ops.merge_unit_counts(read_board(spark, location), counts)
 
 

@@ -152,8 +152,8 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
 
     Columns: the key, ``i`` (tick index), ``i_last`` (the key's last window
     tick), ``present`` (row on the board after the tick), ``row`` (the call
-    columns the row holds), ``com_i`` (tick whose comment text the row holds,
-    NULL for none), ``unit_count``, ``entered_text`` (first 14 entry
+    columns the row holds), ``com_i`` (tick whose comment text the row holds, if
+    its incident had any by then; NULL for none), ``unit_count``, ``entered_text`` (first 14 entry
     characters) and ``i_kept`` (last tick before the call expires).
     """
     n = tick_count(first, last, config.tick_s)
@@ -212,11 +212,6 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
         .withColumn("at_merge", F.col("up") | F.col("prev_present"))
     )
 
-    # Comments: a kept line is visible at a tick once its first 14 cdts characters are at most the tick.
-    first_line = kept_lines(sources.evcom).groupBy("eid").agg(F.min(stamp_prefix("cdts")).alias("first_line"))
-    states = states.join(first_line, "eid", "left")
-    has_text = F.coalesce(F.col("first_line") <= _tick_text(first, F.col("i"), config.tick_s), F.lit(False))
-
     # Unit counts: each unit's first visible arrival per call.
     arrivals = arrival_units(sources.un_hi, config).withColumnRenamed("ag_id", "row_ag_id")
     states = states.withColumn("row_ag_id", F.col("row.ag_id")).join(arrivals, ["eid", "num_1", "row_ag_id"], "left")
@@ -232,7 +227,7 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
         "i_last",
         "present",
         "row",
-        F.last(F.when((F.col("i") <= F.col("i8")) & has_text, F.col("i")), True).over(in_epoch).alias("com_i"),
+        F.last(F.when(F.col("i") <= F.col("i8"), F.col("i")), True).over(in_epoch).alias("com_i"),
         F.last(F.when(count_hit, count_value), True).over(in_epoch).alias("unit_count"),
         stamp_prefix("ad_ts").alias("entered_text"),
         "i_kept",
@@ -256,14 +251,16 @@ def incident_text(evcom: DataFrame, config: BoardConfig = BoardConfig()) -> Data
 def _with_comments(rows: DataFrame, evcom: DataFrame, first: datetime, config: BoardConfig) -> DataFrame:
     """Adds ``comments``: the incident's kept lines visible at tick ``com_i``, joined and capped.
 
-    Each row meets its incident's capped line array once (a join on eid) and
-    keeps only the joined text.
+    ``com_i`` becomes NULL where there is no such line. Each row meets its
+    incident's capped line array once (a join on eid) and keeps only the joined text.
     """
     text = incident_text(evcom, config)
     tt = _tick_text(first, F.col("com_i"), config.tick_s)
-    joined = F.array_join(F.transform(F.filter("lines", lambda e: e["c14"] <= tt), lambda e: e["comm"]), config.separator)
-    comments = F.when(F.col("com_i").isNotNull(), F.substring(joined, 1, config.max_chars))
-    return rows.join(text, "eid", "left").withColumn("comments", comments).drop("lines")
+    seen = rows.join(text, "eid", "left").withColumn("lines", F.filter("lines", lambda e: e["c14"] <= tt))
+    some = F.coalesce(F.size("lines") > 0, F.lit(False))
+    joined = F.array_join(F.transform("lines", lambda e: e["comm"]), config.separator)
+    return seen.withColumn("comments", F.when(some, F.substring(joined, 1, config.max_chars))).withColumn(
+        "com_i", F.when(some, F.col("com_i"))).drop("lines")
 
 
 def _board_rows(states: DataFrame, *leading: Column) -> DataFrame:
@@ -324,7 +321,10 @@ def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config
     n = tick_count(first, last, config.tick_s)
     cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min),
                                        _tick_time(first, F.col("i"), config.tick_s)))
-    com = F.col("com_i").isNotNull().cast("int")
+    # a kept line is visible at a tick once its first 14 cdts characters are at most the tick
+    first_line = kept_lines(sources.evcom).groupBy("eid").agg(F.min(stamp_prefix("cdts")).alias("first_line"))
+    states = states.join(first_line, "eid", "left")
+    com = F.coalesce(F.col("first_line") <= _tick_text(first, F.col("com_i"), config.tick_s), F.lit(False)).cast("int")
     cnt = F.col("unit_count").isNotNull().cast("int")
     inside = F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))
     held_from = F.col("i_last") + 1
@@ -366,51 +366,33 @@ def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config
 def board_change_feed(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
     """Per tick, the board rows a refresh inserted, updated or removed.
 
-    Each tick's board is compared with the previous tick's on the call key
-    (NULL equal to NULL; a board replayed from empty holds one row per key).
-    Every board row is emitted as the new row at its tick and as the old row
-    at the next tick, and one grouping per (tick, key) pairs them, so the
-    boards are computed once. ``row`` columns are the new row for inserted
-    and updated keys and the last row for removed ones; ``changed_columns``
-    names the updated columns in board order. The first tick is compared
-    with the empty board.
+    A call's row can only change inside its 25-minute window, where the replay
+    has one state per tick; each is compared with the one before. After the
+    window the row holds until it expires, which is one more change at a known
+    tick. ``row`` columns are the new row for inserted and updated calls and the
+    last row for removed ones; ``changed_columns`` names the updated columns in
+    board order. The first tick is compared with the empty board.
     """
-    boards = boards_by_tick(sources, first, last, config)
-    key = ["eid", "num_1", "ad_ts"]
-    others = [c for c in BOARD_COLUMNS if c not in key]
-    n = tick_count(first, last, config.tick_s)
-    q = (F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"),
-                          F.to_timestamp_ntz(F.col("tick"), F.lit("yyyyMMddHHmmss"))) / config.tick_s).cast("long")
-    row = F.struct(*others)
-    sides = boards.select(*key, F.explode(F.array(
-        F.struct(q.alias("q"), F.lit(True).alias("is_new"), row.alias("r")),
-        F.struct((q + 1).alias("q"), F.lit(False).alias("is_new"), row.alias("r")),
-    )).alias("s")).select(*key, "s.*").where(F.col("q") < n)
-    paired = sides.groupBy("q", *key).agg(
-        F.max(F.when(F.col("is_new"), F.col("r"))).alias("new"),
-        F.max(F.when(~F.col("is_new"), F.col("r"))).alias("old"),
-    )
-    diff = F.filter(
-        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others]),
-        lambda x: x.isNotNull(),
-    )
-    change = (
-        F.when(F.col("old").isNull(), F.lit("inserted"))
-        .when(F.col("new").isNull(), F.lit("removed"))
-        .when(F.size(diff) > 0, F.lit("updated"))
-    )
-    out = paired.select(
-        _tick_text(first, F.col("q"), config.tick_s).alias("tick"),
-        change.alias("change"),
-        *key,
-        F.when(F.col("new").isNotNull(), F.col("new")).otherwise(F.col("old")).alias("row"),
-        F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), diff)
-        .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
-    ).where(F.col("change").isNotNull())
+    sources = replay_slice(sources, first, last, config)
+    states = _with_comments(replay_states(sources, first, last, config), sources.evcom, first, config)
+    others = [c for c in BOARD_COLUMNS if c not in CALL_KEY]
+    row = F.struct(*[F.col(c) if c in ("comments", "unit_count") else F.col(f"row.{c}").alias(c) for c in others])
+    on_board = F.col("present") & (F.col("i") <= F.col("i_kept"))
+    by_tick = Window.partitionBy(*CALL_KEY).orderBy("i")
+    steps = states.select(*CALL_KEY, "i", "i_last", "i_kept", F.when(on_board, row).alias("new")).withColumn(
+        "old", F.lag("new").over(by_tick))
+    expires = (F.col("i") == F.col("i_last")) & F.col("new").isNotNull() & (F.col("i_kept") + 1 < tick_count(first, last, config.tick_s))
+    gone = F.struct((F.col("i_kept") + 1).alias("i"), F.col("new").alias("old"), F.lit(None).cast(steps.schema["new"].dataType).alias("new"))
+    changes = steps.select(*CALL_KEY, F.explode(F.array_compact(F.array(
+        F.when(~F.col("old").eqNullSafe(F.col("new")), F.struct("i", "old", "new")), F.when(expires, gone)))).alias("c")).select(*CALL_KEY, "c.*")
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others]))
+    updated = F.col("old").isNotNull() & F.col("new").isNotNull()
+    out = changes.withColumn("row", F.coalesce("new", "old"))
     return out.select(
-        "tick", "change",
-        *[F.col(c) if c in key else F.col(f"row.{c}").alias(c) for c in BOARD_COLUMNS],
-        "changed_columns",
+        _tick_text(first, F.col("i"), config.tick_s).alias("tick"),
+        F.when(updated, "updated").when(F.col("old").isNull(), "inserted").otherwise("removed").alias("change"),
+        *[F.col(c) if c in CALL_KEY else F.col(f"row.{c}").alias(c) for c in BOARD_COLUMNS],
+        F.when(updated, differ).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
 
 

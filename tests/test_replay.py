@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from callboard.config import BoardConfig
 from callboard.plans.cycle import empty_board, refresh
 from callboard.plans.replay import board_size_by_tick, boards_by_tick, replay_board, sources_as_of
 from callboard.plans.resume import resume_board
@@ -56,17 +57,18 @@ def test_resume_equals_loop_and_restarts(spark, odd):
         assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
 
 
-def test_change_feed_replays_the_boards(spark, odd):
+@pytest.mark.parametrize("retention", [120, 26])
+def test_change_feed_replays_the_boards(spark, odd, retention):
     """Applying each tick's changes to the previous board gives the next board."""
     from callboard.plans.replay import board_change_feed
 
     first, last = datetime(2026, 3, 14, 11, 20), datetime(2026, 3, 14, 12, 0)
-    src = read_sources(spark, odd)
+    src, config = read_sources(spark, odd), BoardConfig(retention_min=retention)
     boards = {}
-    for r in boards_by_tick(src, first, last).collect():
+    for r in boards_by_tick(src, first, last, config).collect():
         boards.setdefault(r.tick, set()).add(tuple(r)[1:])
     changes = {}
-    for r in board_change_feed(src, first, last).collect():
+    for r in board_change_feed(src, first, last, config).collect():
         changes.setdefault(r.tick, []).append(r)
     board, t = {}, first
     while t <= last:
