@@ -99,3 +99,18 @@ def test_session_stream_with_distant_rows_in_one_batch(spark):
     want = unit_busy_sessions(spark.createDataFrame(first + later, UN_HI))
     assert rows(got) == rows(want)
     assert got.count() == 3
+
+
+def test_a_small_batch_rewrites_few_buckets(spark):
+    from callboard.sources.workspace import list_children
+    from callboard.streaming.files import VersionedTable
+
+    table = VersionedTable(spark, run_dir(spark, "test_table"), spark.range(0).selectExpr("id key", "id n").schema, ["key"], buckets=16)
+    table.upsert(spark.range(1000).selectExpr("id key", "0L n"), ["key"], 0)
+    for version in (1, 2, 2, 3):  # batch 2 is repeated
+        table.upsert(spark.createDataFrame([(7, version), (2000 + version, version)], "key long, n long"), ["key"], version)
+        assert 1 <= len(list_children(spark, f"{table.root}/rows/version={version}")) <= 2 + 2  # buckets and completion marks
+    want = {i: 0 for i in range(1000)} | {7: 3, 2001: 1, 2002: 2, 2003: 3}
+    assert {r.key: r.n for r in table.latest().collect()} == want and table.latest().count() == len(want)
+    assert sum(v == 0 for v in table.holders().values()) >= 16 - 4
+    assert sum(n.startswith("__") for n in list_children(spark, f"{table.root}/rows/version=0")) < 16
