@@ -9,11 +9,11 @@ on the same side and the held-out score measures generalisation to new incidents
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import noise_pattern
@@ -69,29 +69,49 @@ def quick_close_model(agency_event: DataFrame, window_s: int = 480) -> DataFrame
     )
 
 
-def noise_line_model(evcom: DataFrame) -> DataFrame:
-    """Score every comment line on looking machine-made, trained on the lines the patterns mark.
+def line_template(comm: Column) -> Column:
+    """A line with its changing parts blanked: numbers, and words in capitals such as codes and names.
 
-    Features are hashed case-sensitive word tokens and the punctuation runs
-    between them. ``missed`` marks lines the patterns keep but the model
-    scores as noise: candidates for new patterns.
+    ``** Event held for 39 minutes by SIY`` becomes ``** Event held for 0 minutes by A``.
     """
-    lines = evcom.where(F.col("comm").isNotNull()).select(
-        "eid", "cdts", "lin_grp", "lin_ord", "comm",
-        noise_pattern("comm").isNotNull().cast("double").alias("label"),
-    )
-    data = split_by_incident(lines)
-    stages = [
-        RegexTokenizer(inputCol="comm", outputCol="tokens", pattern=r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9\s]+",
-                       gaps=False, toLowercase=False),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
-        LogisticRegression(maxIter=50, regParam=0.001),
-    ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    score = vector_to_array("probability")[1]
+    blanked = F.regexp_replace(F.trim(comm), "[A-Z0-9]*[0-9][A-Z0-9]*", "0")
+    blanked = F.regexp_replace(blanked, r"\b[A-Z]{2,}\b", "A")
+    return F.regexp_replace(F.regexp_replace(blanked, r"\s+", " "), r"([^\sA-Za-z0-9])\1+", "$1$1")
+
+
+def noise_line_model(evcom: DataFrame, left_out: int | None = None, max_examples: int = 200_000) -> DataFrame:
+    """Score every comment line on looking machine-made, also where no noise pattern matches it.
+
+    Machines fill in templates, people write freely. So the model sees how large
+    a share of all lines has a line's template (:func:`line_template`), and what
+    kinds of signs it is made of, but none of the words that the patterns search
+    for. It learns from the lines that the patterns mark and recognises kinds of
+    machine lines it was not shown. ``missed`` marks lines that the patterns keep
+    but the model takes for noise: candidates for new patterns. Lines without
+    text are left out.
+
+    Lines of the pattern numbered ``left_out`` teach nothing, which tests how
+    well an unknown kind is found. Learning takes about ``max_examples`` lines,
+    chosen by a hash of incident and text; all lines are counted and scored.
+    """
+    pattern = noise_pattern("comm")
+    lines = evcom.where(F.length(F.trim("comm")) > 0).select(
+        "eid", "cdts", "lin_grp", "lin_ord", "comm", pattern.alias("pattern"), pattern.isNotNull().cast("double").alias("label"),
+        line_template(F.col("comm")).alias("template"))
+    total = max(lines.count(), 1)
+    shares = lines.groupBy("template").agg(F.log10(F.count("*") / total).alias("share"))
+    size = F.length("comm")
+    signs = {"capitals": "[^A-Z]", "small": "[^a-z]", "digits": "[^0-9]", "marks": r"[A-Za-z0-9\s]"}
+    data = split_by_incident(lines.join(shares, "template")).select(
+        "*", *[(F.length(F.regexp_replace("comm", other, "")) / size).alias(name) for name, other in signs.items()],
+        F.log10(size).alias("size"))
+    examples = data.where((F.col("split") == "train") & ~F.col("pattern").eqNullSafe(F.lit(left_out or 0)))
+    part = min(1.0, max_examples / total)
+    examples = examples.where(F.pmod(F.xxhash64("eid", "comm"), F.lit(1_000_000)) < int(part * 1_000_000))
+    stages = [VectorAssembler(inputCols=["share", "size", *signs], outputCol="features"), GBTClassifier(maxIter=20, maxDepth=4, seed=1)]
+    scored = Pipeline(stages=stages).fit(examples).transform(data)
     return scored.select(
         "eid", "cdts", "lin_grp", "lin_ord", "comm", F.col("label").cast("boolean").alias("pattern_marked"),
-        score.alias("score"), (F.col("prediction") == 1).alias("predicted"),
+        vector_to_array("probability")[1].alias("score"), (F.col("prediction") == 1).alias("predicted"),
         ((F.col("prediction") == 1) & (F.col("label") == 0)).alias("missed"), "split",
     )

@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from callboard.functions.noise import noise_pattern
 from callboard.plans.models import held_out_auc, noise_line_model, quick_close_model
 from callboard.sources.tables import read_table
 
@@ -11,6 +15,15 @@ def test_noise_model_learns_the_patterns(spark, sf001):
     assert held_out_auc(scored, "pattern_marked") > 0.95
 
 
+@pytest.mark.parametrize("left_out", [2, 9])
+def test_noise_model_finds_a_kind_it_was_not_shown(spark, sf01, left_out):
+    scored = noise_line_model(read_table(spark, sf01, "evcom"), left_out).where("split = 'test'")
+    kind = noise_pattern("comm")
+    found, wrong = scored.agg(F.avg(F.when(kind == left_out, F.col("predicted").cast("int"))),
+                              F.avg(F.when(kind.isNull(), F.col("predicted").cast("int")))).first()
+    assert found > 0.7 and wrong < 0.01
+
+
 def test_quick_close_model_finds_a_planted_signal(spark):
     # Made-up calls for the test: type "FAST" closes within two minutes, every other type after an hour.
     rng = random.Random(7)
