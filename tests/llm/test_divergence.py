@@ -14,7 +14,7 @@ def expected(docs, min_documents, top):
     for lang in {d[1] for d in docs}:
         own = [(d[2], w) for d, w in zip(docs, words) if d[1] == lang]
         held = Counter(t for _, w in own for t in set(w))
-        kept = sorted(t for t, n in held.items() if n >= min_documents)
+        kept = {t: n for t, n in held.items() if n >= min_documents}
         counts = {s: Counter(t for x, w in own if x == s for t in w if t in kept) for s, _ in own}
 
         def chances(count):
