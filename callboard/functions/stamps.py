@@ -65,23 +65,6 @@ def stamp_time(c: Column | str) -> Column:
     return F.when(digits & (part(13, 2) < 60), t)
 
 
-def next_time(c: Column | str) -> Column:
-    """The earliest time whose stamp sorts at or after ``c``'s first 14 characters as text.
-
-    A readable stamp is its own time. Hours, minutes or seconds past their range
-    (``20260314115960``) carry over to the next day, hour or minute.
-    """
-    p = stamp_prefix(c)
-    day = stamp_time(F.concat(F.substring(p, 1, 8), F.lit("000000")))
-    hour, minute, second = (F.try_to_number(F.substring(p, i, 2), F.lit("99")).cast("int") for i in (9, 11, 13))
-    past = (
-        F.when(hour > 23, F.lit(86400)).when(minute > 59, (hour + 1) * 3600)
-        .when(second > 59, hour * 3600 + (minute + 1) * 60)
-    )
-    carried = F.when(p.rlike("^[0-9]{14}$"), F.timestamp_add("SECOND", past, day))
-    return F.coalesce(stamp_time(c), carried)
-
-
 def hour_start(t: Column | str) -> Column:
     """The full hour of a ``TIMESTAMP_NTZ``, without passing through the session's time zone."""
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -266,15 +266,16 @@ def land_sources(spark: SparkSession, location: str, root: str) -> dict[str, tup
 def source_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Land the four sources as typed tables and quarantine rows whose own stamp is missing or unreadable.
 
-    The summary is counted from the written tables, so it reports what landed.
+    Rows read are counted in the source, the others in the written tables, so a lost row would show.
     """
     summary = None
     for name, (clean, held) in land_sources(spark, location, run_dir(spark, "source_ingest")).items():
         # the schema is given because a partitioned table without rows has no file to take it from
         written = spark.read.schema(_t(spark, location, name).schema).parquet(clean).agg(F.count(F.lit(1))).scalar()
         quarantined = spark.read.parquet(held).agg(F.count(F.lit(1))).scalar()
+        read = read_raw(spark, location, name).agg(F.count(F.lit(1))).scalar()
         row = spark.range(1).select(
-            F.lit(name).alias("table_name"), (written + quarantined).alias("rows_read"),
+            F.lit(name).alias("table_name"), read.alias("rows_read"),
             written.alias("rows_written"), quarantined.alias("rows_quarantined"),
         )
         summary = row if summary is None else summary.unionByName(row)

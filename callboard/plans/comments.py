@@ -101,17 +101,18 @@ def comment_term_counts(evcom: DataFrame) -> DataFrame:
 
     Terms are maximal runs of Unicode letters and digits of the lower-cased line.
     """
-    lines = kept_lines(evcom).select("eid", F.lower("comm").alias("text")).withColumn(
-        "line_id", F.monotonically_increasing_id()
+    terms = F.array_sort(F.filter(F.split(F.lower("comm"), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0))
+    # in a sorted line, a term is new where it differs from the one before; so lines are counted without being compared
+    marked = F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), F.when((i > 0) & (F.get("terms", i - 1) == t), 0).otherwise(1).alias("new")))
+    per_incident = (
+        kept_lines(evcom).select("eid", terms.alias("terms")).select("eid", F.inline(marked))
+        .groupBy("term", "eid").agg(F.count(F.lit(1)).alias("n"), F.sum("new").alias("lines"))
     )
-    terms = lines.select(
-        "eid", "line_id", F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("term")
-    ).where(F.length("term") > 0)
-    per_line = terms.groupBy("line_id", "eid", "term").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("term").agg(
+    return per_incident.groupBy("term").agg(
         F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("eid").alias("incidents"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("incidents"),
     )
 
 

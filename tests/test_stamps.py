@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import hour_start, is_readable, next_time, stamp_suffix, stamp_time, time_text
+from callboard.functions.stamps import hour_start, is_readable, stamp_suffix, stamp_time, time_text
 
 
 def test_stamps_ignore_the_session_zone(spark):
@@ -31,10 +31,3 @@ def test_hours_ignore_the_session_zone(spark):
         assert df.select(time_text(F.col("h")).alias("t")).first().t == "20260308020000"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-
-
-def test_stamps_past_their_range_sort_before_the_next_time(spark):
-    stamps = ["20260314115959", "20260314115960CS", "20260314116000", "20260314240000", "2026-03-14 11:52:00", None]
-    df = spark.createDataFrame([(s,) for s in stamps], "s string")
-    got = [r.t for r in df.select(time_text(next_time("s")).alias("t")).collect()]
-    assert got == ["20260314115959", "20260314120000", "20260314120000", "20260315000000", None, None]
