@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.plans import calls as call_plans
 from callboard.plans import comments as comment_plans
 from callboard.plans import locations as location_plans
-from callboard.plans import quality, timeline
+from callboard.plans import quality, service, timeline
 from callboard.plans import units as unit_plans
 from callboard.functions.stamps import stamp_time
+from callboard.sources.snapshots import published_times
 from callboard.sources.tables import read_raw, read_table
 from callboard.sources.workspace import run_dir
 
@@ -220,6 +223,32 @@ def approx_distinct_units_hourly(spark: SparkSession, location: str) -> DataFram
     return unit_plans.approx_distinct_units_hourly(_t(spark, location, "un_hi"))
 
 
+# The refresh service.
+
+def service_health(spark: SparkSession, location: str, first_round: datetime = datetime(2026, 3, 14, 0, 2),
+                   last_round: datetime = datetime(2026, 3, 15), boards: str | None = None,
+                   published_at: datetime = datetime(2026, 3, 14, 12), root: str | None = None) -> DataFrame:
+    """Per two-minute round, how long each source has been silent, with an alarm after eight minutes.
+
+    Leaves two tables under the new folder ``root``: ``rounds``, which also tells
+    the age of the newest complete board published in the folder ``boards``, and
+    ``alarms`` for whoever looks after the service. Without ``boards``, the
+    stored ``hot_board`` counts as published at ``published_at``.
+    """
+    root = root or run_dir(spark, "service_health")
+    published = published_times(spark, boards) if boards else [published_at]
+    sources = {name: _t(spark, location, name) for name in service.OWN_STAMP}
+    service.service_health(sources, published, first_round, last_round).coalesce(1).write.parquet(f"{root}/rounds")
+    rounds = spark.read.parquet(f"{root}/rounds")
+    rounds.where("alarm").write.parquet(f"{root}/alarms")
+    return rounds.where("table_name <> 'board'").select("round_at", "table_name", "new_rows", "latest_at", "silent_s", "alarm")
+
+
+def lookback_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """What lookbacks of 1 to 120 minutes would catch and miss, to set the windows of a refresh."""
+    return service.lookback_coverage(*(_t(spark, location, n) for n in ("agency_event", "evcom", "un_hi")))
+
+
 # Input quality.
 
 def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
@@ -296,3 +325,10 @@ def noise_line_model(spark: SparkSession, location: str) -> DataFrame:
     from callboard.plans.models import noise_line_model as fit_and_score
 
     return fit_and_score(_t(spark, location, "evcom"))
+
+
+def major_call_forecast(spark: SparkSession, location: str, split: datetime = datetime(2026, 3, 14, 18), min_units: int = 3) -> DataFrame:
+    """Per call entered from ``split`` on, the chance that ``min_units`` units arrive, as known eight minutes after its entry."""
+    from callboard.plans.models import major_call_forecast as fit_and_score
+
+    return fit_and_score(_t(spark, location, "agency_event"), _t(spark, location, "un_hi"), split, min_units)

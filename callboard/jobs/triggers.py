@@ -17,3 +17,8 @@ def trigger_matches(spark: SparkSession, location: str, triggers: DataFrame | No
 def trigger_history(spark: SparkSession, location: str) -> DataFrame:
     """How many calls each trigger would have caught over all history."""
     return plans.trigger_history(*(read_table(spark, location, t) for t in ("triggers", "agency_event", "common_event", "un_hi")))
+
+
+def redundant_triggers(spark: SparkSession, location: str) -> DataFrame:
+    """Triggers that another trigger of the same subscriber makes superfluous."""
+    return plans.redundant_triggers(read_table(spark, location, "triggers"))

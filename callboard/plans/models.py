@@ -1,13 +1,16 @@
-"""Learned flags with Spark ML: calls likely to close unseen, and comment lines that look machine-made.
+"""Learned flags with Spark ML: calls likely to close unseen, comment lines that look machine-made, calls that grow.
 
-Both models train with distributed Spark ML estimators (the data never
-leaves the cluster) and score every row. Rows are split into training and
+The models train with distributed Spark ML estimators (the data never leaves
+the cluster) and score every row. The flags split rows into training and
 held-out parts by a hash of the incident id, so all rows of an incident land
-on the same side and the held-out score measures generalisation to new incidents.
+on the same side and the held-out score measures generalisation to new
+incidents. The forecast learns from the past and scores what comes after it.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from callboard.functions.noise import noise_pattern
 from callboard.functions.stamps import seconds_between, stamp_time
 from callboard.operators.versions import latest_calls
+from callboard.plans.units import CALL, UNIT_ON_CALL
 
 #: Share of incidents kept out of training.
 HELD_OUT = 0.2
@@ -115,3 +119,53 @@ def noise_line_model(evcom: DataFrame, left_out: int | None = None, max_examples
         vector_to_array("probability")[1].alias("score"), (F.col("prediction") == 1).alias("predicted"),
         ((F.col("prediction") == 1) & (F.col("label") == 0)).alias("missed"), "split",
     )
+
+
+def major_call_forecast(agency_event: DataFrame, un_hi: DataFrame, split: datetime, min_units: int = 3,
+                        known_s: int = 480, settle_s: int = 3600) -> DataFrame:
+    """Score each call entered at or after ``split`` on at least ``min_units`` of its agency's units arriving.
+
+    The score rests on what is known ``known_s`` seconds after the call's entry:
+    how many units have reported on it, how many of them have arrived, and how
+    often calls of its type grew in the past. It is learned from the calls entered
+    more than ``settle_s`` seconds before ``split``, as far as their units had
+    arrived by then, so nothing recorded later changes a score.
+
+    Calls that look alike are learned once, with their number as weight: the
+    model takes in all calls, but trains on few rows at any scale. If the past
+    holds calls of one kind only, the share of major ones is every call's score.
+    """
+    end = F.lit(split).cast("timestamp_ntz")
+    calls = agency_event.withColumn("entered", stamp_time("ad_ts")).where("entered is not null").groupBy(
+        *CALL, "ad_ts", "entered").agg(F.min("tycod").alias("tycod"))
+    at = stamp_time("status_ts")
+    arrives = F.col("unit_status") == "AR"
+    units = un_hi.where("unid is not null").groupBy(*UNIT_ON_CALL).agg(
+        F.min(at).alias("seen"), F.min(F.when(arrives, at)).alias("arrived"), F.max(F.coalesce(arrives, F.lit(False))).alias("ever"))
+    known = F.timestamp_add("SECOND", F.lit(known_s), F.col("entered"))
+    data = calls.join(units, list(CALL), "left").groupBy(*CALL, "ad_ts", "entered", "tycod").agg(
+        F.count_if(F.col("seen") <= known).alias("units"), F.count_if(F.col("arrived") <= known).alias("arrivals"),
+        F.count_if(F.col("arrived") < end).alias("arrived_before"), F.count_if("ever").alias("ever"))
+
+    past = data.where(F.col("entered") < F.lit(split - timedelta(seconds=max(settle_s, known_s))).cast("timestamp_ntz")).select(
+        "tycod", "units", "arrivals", (F.col("arrived_before") >= min_units).cast("double").alias("label"))
+    alike = past.groupBy("tycod", "units", "arrivals", "label").agg(F.count("*").cast("double").alias("weight")).persist()
+    share = alike.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0] or 0.0
+    # types with few calls lean towards the share of all
+    types = alike.groupBy("tycod").agg(
+        F.round((F.sum(F.col("label") * F.col("weight")) + 20 * share) / (F.sum("weight") + 20), 3).alias("type_share"))
+
+    def with_type(rows: DataFrame) -> DataFrame:
+        other = types.withColumnRenamed("tycod", "type")
+        return rows.join(other, F.col("tycod").eqNullSafe(F.col("type")), "left").fillna(share, "type_share")
+
+    new = with_type(data.where(F.col("entered") >= end)).withColumn("major", F.col("ever") >= min_units)
+    if 0 < share < 1:
+        features = VectorAssembler(inputCols=["units", "arrivals", "type_share"], outputCol="features")
+        model = LogisticRegression(weightCol="weight", regParam=0.0001)
+        new = Pipeline(stages=[features, model]).fit(with_type(alike)).transform(new)
+        score = vector_to_array("probability")[1]
+    else:
+        score = F.lit(float(share))
+    alike.unpersist()
+    return new.select(*CALL, "ad_ts", "major", score.alias("score"))

@@ -101,3 +101,37 @@ def trigger_history(triggers: DataFrame, agency_event: DataFrame, common_event:
     return found.select(
         *TRIGGER_COLUMNS, total("calls", F.col("min_units").isNull()).alias("calls"),
         total("incidents", F.col("min_units").isNull()).alias("incidents"), total("calls", F.lit(True)).alias("calls_any_units"))
+
+
+def redundant_triggers(triggers: DataFrame) -> DataFrame:
+    """Triggers that tell their subscriber nothing new, each with the trigger that covers it.
+
+    A trigger covers another of the same subscriber if the other asks for all
+    that it asks for; of triggers that ask for the same, the smallest id covers
+    the others. ``covered_by`` is the smallest id among the covering triggers that
+    are not covered themselves, so all triggers listed can be removed at once.
+
+    Of the triggers with the same address, type and subtype, the one with the
+    lowest threshold covers the rest. So each trigger meets at most one other for
+    every choice among its own conditions, however many a subscriber has.
+    """
+    named = ["address", "tycod", "sub_tycod"]
+    key = ["subscriber_id", *named]
+    triggers = clean_triggers(triggers).where(F.coalesce(*named, F.col("min_units").cast("string")).isNotNull())
+    # a missing threshold sorts below every other
+    widest = triggers.groupBy(*key).agg(F.min(F.struct("min_units", "trigger_id")).alias("w")).select(*key, "w.*")
+
+    def covered(rows: DataFrame, by: DataFrame) -> DataFrame:
+        """``rows`` beside each other trigger of ``by``, its columns named ``by_``, that covers them."""
+        asked = rows
+        for c in named:  # a covering trigger asks for the same value or for none
+            asked = asked.withColumn(f"or_{c}", F.explode(F.array_distinct(F.array(F.lit(None).cast("string"), F.col(c)))))
+        by = by.select(*[F.col(c).alias(f"by_{c}") for c in TRIGGER_COLUMNS])
+        same = [F.col("subscriber_id") == F.col("by_subscriber_id"), *[F.col(f"or_{c}").eqNullSafe(F.col(f"by_{c}")) for c in named]]
+        itself = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"by_{c}")) for c in TRIGGER_COLUMNS])
+        reached = F.col("by_min_units").isNull() | (F.col("min_units") >= F.col("by_min_units"))
+        return asked.join(by, same).where(reached & ~itself)
+
+    inner = covered(widest, widest).select(*[F.col(c).alias(f"in_{c}") for c in key])
+    uncovered = widest.join(inner, [F.col(c).eqNullSafe(F.col(f"in_{c}")) for c in key], "left_anti")
+    return covered(triggers, uncovered).groupBy(*TRIGGER_COLUMNS).agg(F.min("by_trigger_id").alias("covered_by"))

@@ -185,8 +185,8 @@ def status_sequence_anomalies(un_hi: DataFrame) -> DataFrame:
     return per.select(*UNIT_ON_CALL, F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("anomaly"))
 
 
-def late_unit_arrivals(agency_event: DataFrame, un_hi: DataFrame, window_s: int = 1500, status: str = "AR") -> DataFrame:
-    """Units whose first arrival on a call came more than ``window_s`` after the call's entry."""
+def unit_arrival_delays(agency_event: DataFrame, un_hi: DataFrame, status: str = "AR") -> DataFrame:
+    """Per call with a readable entry and unit that arrived on it, its first arrival and the seconds from entry to it."""
     calls = (
         agency_event.select("eid", "num_1", "ag_id", "ad_ts").distinct()
         .withColumn("entered", stamp_time("ad_ts")).where(F.col("entered").isNotNull())
@@ -196,11 +196,16 @@ def late_unit_arrivals(agency_event: DataFrame, un_hi: DataFrame, window_s: int
         .groupBy(*UNIT_ON_CALL).agg(F.min("at").alias("first_arrival_at"))
     )
     gap = seconds_between(F.col("entered"), F.col("first_arrival_at"))
-    return calls.join(first, list(CALL)).where(gap > window_s).select(
+    return calls.join(first, list(CALL)).select(
         "eid", "num_1", "ag_id", "ad_ts", "unid", "first_arrival_at", gap.alias("seconds_after")
     )
 
 
+def late_unit_arrivals(agency_event: DataFrame, un_hi: DataFrame, window_s: int = 1500, status: str = "AR") -> DataFrame:
+    """Units whose first arrival on a call came more than ``window_s`` after the call's entry."""
+    return unit_arrival_delays(agency_event, un_hi, status).where(F.col("seconds_after") > window_s)
+
+
 def approx_distinct_units_hourly(un_hi: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
     """Per agency and hour, the distinct active units (exact, or HyperLogLog++ with ``method="sketch"``)."""
     from callboard.plans.locations import distinct_count

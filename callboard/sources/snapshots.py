@@ -55,6 +55,11 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
     return sorted(labels)
 
 
+def published_times(spark: SparkSession, root: str) -> list[datetime]:
+    """The times of the complete snapshots, oldest first."""
+    return [datetime.strptime(label[:14], "%Y%m%d%H%M%S") for label in complete_snapshots(spark, root)]
+
+
 def newest_snapshot(spark: SparkSession, root: str, at_or_before: datetime | None = None) -> tuple[datetime, str] | None:
     """Time and folder of the newest complete snapshot, at most as new as ``at_or_before``; None if there is none."""
     labels = complete_snapshots(spark, root)

@@ -1,12 +1,13 @@
 """The learned flags generalise to held-out incidents."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import noise_pattern
-from callboard.plans.models import held_out_auc, noise_line_model, quick_close_model
+from callboard.plans.models import held_out_auc, major_call_forecast, noise_line_model, quick_close_model
 from callboard.sources.tables import read_table
 
 
@@ -41,3 +42,32 @@ def test_quick_close_model_finds_a_planted_signal(spark):
     scored = quick_close_model(calls)
     assert scored.count() == 4000
     assert held_out_auc(scored, "closed_quickly") > 0.95
+
+
+SPLIT = datetime(2026, 3, 14, 18)
+
+
+def test_forecast_is_calibrated_and_ranks(spark, sf01):
+    calls, units = (read_table(spark, sf01, name) for name in ("agency_event", "un_hi"))
+    scored = major_call_forecast(calls, units, SPLIT)
+    mean, share = scored.agg(F.avg("score"), F.avg(F.col("major").cast("int"))).first()
+    assert abs(mean - share) < 0.05
+    assert held_out_auc(scored.withColumn("split", F.lit("test")), "major") > 0.9
+
+
+def test_later_statuses_do_not_change_the_forecast(spark, sf001):
+    calls, units = (read_table(spark, sf001, name) for name in ("agency_event", "un_hi"))
+
+    def scores(rows):
+        return {tuple(r)[:4]: round(r.score, 9) for r in major_call_forecast(calls, rows, SPLIT).collect()}
+
+    # made up for the test: five more units arrive on every call a day later
+    late = units.select("eid", "num_1", "ag_id").distinct().select(
+        "eid", "num_1", "ag_id", F.explode(F.array(*[F.lit(f"X{i}") for i in range(5)])).alias("unid"), F.lit("AR").alias("unit_status"), F.lit("20260316000000").alias("status_ts"))
+    assert scores(units) == scores(units.unionByName(late))
+
+
+def test_forecast_without_a_past(spark, sf001):
+    calls, units = (read_table(spark, sf001, name) for name in ("agency_event", "un_hi"))
+    assert {r.score for r in major_call_forecast(calls, units.limit(0), SPLIT).collect()} == {0.0}
+    assert major_call_forecast(calls.limit(0), units, SPLIT).count() == 0

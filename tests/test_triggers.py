@@ -1,7 +1,7 @@
 """Triggers match by address, type with subtype and arrived units; the history agrees with its reference SQL."""
 
 from callboard.jobs import triggers as jobs
-from callboard.plans.triggers import trigger_matches
+from callboard.plans.triggers import redundant_triggers, trigger_matches
 from callboard.sources.schemas import BOARD, TRIGGERS
 from tests.compare import assert_same_rows
 
@@ -27,3 +27,18 @@ def test_each_kind_of_trigger(spark):
 def test_history_matches_reference(spark, sf001, odd):
     for location in (sf001, odd):
         assert_same_rows(jobs.trigger_history(spark, location), location, "trigger_history")
+
+
+def test_redundant_triggers(spark):
+    rows = [
+        (1, 1, "12 ELM ST", "FIRE", "PI", 4), (2, 1, None, "FIRE", None, 3), (3, 1, None, "FIRE", "PI", None), (4, 1, None, None, None, 2),
+        (5, 2, "12 ELM ST", None, None, None), (6, 2, " 12 elm st", None, None, None), (5, 2, "12 ELM ST", None, None, None),
+        (5, 2, "12 ELM ST", "MVA", None, None), (7, 3, None, None, None, None), (8, 3, "", "MVA", None, None), (9, 4, None, "MVA", None, None)]
+    found = {(r.trigger_id, r.tycod): r.covered_by for r in redundant_triggers(spark.createDataFrame(rows, TRIGGERS)).collect()}
+    # 2 covers 1 too, but is itself covered by 4; subscribers don't cover each other
+    assert found == {(1, "FIRE"): 3, (2, "FIRE"): 4, (6, None): 5, (5, "MVA"): 5}
+
+
+def test_redundant_triggers_match_reference(spark, sf001, odd):
+    for location in (sf001, odd):
+        assert_same_rows(jobs.redundant_triggers(spark, location), location, "redundant_triggers")
