@@ -64,7 +64,8 @@ def rule_candidates(keyed: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     query = keyed.sparkSession.createDataFrame(terms, "rule string, option int, trigram string, needed int")
     held = F.filter(wanted, lambda t: F.contains(F.col("folded"), t))
     postings = keyed.select("key", F.lower("text").alias("folded")).select(F.explode(held).alias("trigram"), "key")
-    matched = postings.join(query, "trigram").groupBy("key", "rule", "option", "needed").agg(
+    # the rules' trigrams are few and common, so the lists stay where they are and each document is judged by its own task
+    matched = postings.join(F.broadcast(query), "trigram").groupBy("key", "rule", "option", "needed").agg(
         F.count_distinct("trigram").alias("held"))
     return matched.where("held = needed").groupBy("key").agg(F.collect_set("rule").alias("rules"))
 
