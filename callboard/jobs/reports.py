@@ -13,6 +13,7 @@ from callboard.plans import locations as location_plans
 from callboard.plans import quality, service, timeline
 from callboard.plans import units as unit_plans
 from callboard.functions.stamps import stamp_time
+from callboard.sources.schemas import OWN_STAMP
 from callboard.sources.snapshots import published_times
 from callboard.sources.tables import read_raw, read_table
 from callboard.sources.workspace import run_dir
@@ -25,6 +26,12 @@ def _t(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_table(spark, location, name)
 
 
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table for later use, and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def incident_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Per incident, one ordered log of its calls, cleaned comments and unit statuses."""
     entries = timeline.entries(*(_t(spark, location, n) for n in ("agency_event", "evcom", "un_hi")))
@@ -150,10 +157,10 @@ def repeat_locations(spark: SparkSession, location: str, window_s: int = 3600) -
                                            window_s)
 
 
-def approx_distinct_locations_by_zone(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct addresses per zone."""
-    return location_plans.approx_distinct_locations_by_zone(_t(spark, location, "agency_event"),
-                                                            _t(spark, location, "common_event"))
+def approx_distinct_locations_by_zone(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Estimated distinct addresses per zone, from hourly sketches that are left in the new folder ``root``."""
+    sketches = location_plans.address_sketches(_t(spark, location, "agency_event"), _t(spark, location, "common_event"))
+    return location_plans.approx_distinct_locations_by_zone(_kept(sketches, root or run_dir(spark, "address_sketches")))
 
 
 # Units.
@@ -218,9 +225,10 @@ def late_unit_arrivals(spark: SparkSession, location: str, window_s: int = 1500)
     return unit_plans.late_unit_arrivals(_t(spark, location, "agency_event"), _t(spark, location, "un_hi"), window_s)
 
 
-def approx_distinct_units_hourly(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct active units per agency and hour."""
-    return unit_plans.approx_distinct_units_hourly(_t(spark, location, "un_hi"))
+def approx_distinct_units_hourly(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Estimated distinct active units per agency and hour, from sketches that are left in the new folder ``root``."""
+    sketches = _kept(unit_plans.unit_sketches(_t(spark, location, "un_hi")), root or run_dir(spark, "unit_sketches"))
+    return unit_plans.approx_distinct_units(sketches, "ag_id", "hour")
 
 
 # The refresh service.
@@ -237,7 +245,7 @@ def service_health(spark: SparkSession, location: str, first_round: datetime = d
     """
     root = root or run_dir(spark, "service_health")
     published = published_times(spark, boards) if boards else [published_at]
-    sources = {name: _t(spark, location, name) for name in service.OWN_STAMP}
+    sources = {name: _t(spark, location, name) for name in OWN_STAMP}
     service.service_health(sources, published, first_round, last_round).coalesce(1).write.parquet(f"{root}/rounds")
     rounds = spark.read.parquet(f"{root}/rounds")
     rounds.where("alarm").write.parquet(f"{root}/alarms")
@@ -254,10 +262,11 @@ def lookback_coverage(spark: SparkSession, location: str) -> DataFrame:
 def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """NULL, empty, padded and unreadable-stamp counts per table and column, over the raw tables.
 
-    Like a landing run, it also sets rows with a missing or unreadable own
-    stamp aside in quarantine tables, next to clean typed tables for later jobs.
+    Rows with a missing or unreadable own stamp are also set aside in quarantine tables.
     """
-    land_sources(spark, location, run_dir(spark, "source_quality_report"))
+    root = run_dir(spark, "source_quality_report")
+    for name in SOURCES:
+        _t(spark, location, name).where(quality.quarantine_flag(name)).write.parquet(f"{root}/quarantine/{name}")
     return quality.source_quality_report({n: read_raw(spark, location, n) for n in ALL_TABLES})
 
 

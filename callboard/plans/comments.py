@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import NOISE_PATTERNS, guarded_search, is_kept_line, noise_pattern
 from callboard.functions.stamps import seconds_between, stamp_time
 from callboard.operators.collect import LINE_ORDER, kept_lines
-from callboard.operators.ordered import first_rows, ordered_lines
+from callboard.operators.ordered import ordered_lines, salted
 
 EVCOM_COLUMNS = ("eid", "cdts", "lin_grp", "lin_ord", "comm_key", "comm")
 
@@ -30,21 +30,22 @@ def comment_line_lists(evcom: DataFrame) -> DataFrame:
     return lists.select("eid", "lines", F.size("lines").cast("bigint").alias("n_lines"))
 
 
-def _joined_length(sep: str):
-    """Code points of the kept lines joined with ``sep``, from per-line sums."""
-    n = F.count(F.lit(1))
-    return F.sum(F.length("comm")).cast("bigint") + F.greatest(n - 1, F.lit(0)) * F.lit(len(sep))
-
-
 def ordered_comment_digest(evcom: DataFrame, sep: str = " ", max_chars: int = 60) -> DataFrame:
-    """Per incident, the kept lines joined in order and cut to ``max_chars``, with the uncut length."""
-    lines = kept_lines(evcom).select("eid", *LINE_ORDER)
-    head = first_rows(lines, ["eid"], LINE_ORDER, max(max_chars, 1))
-    digest = ordered_lines(head, ["eid"], "comm", LINE_ORDER).select(
-        "eid", F.substring(F.array_join("lines", sep), 1, max_chars).alias("digest")
-    )
-    full = lines.groupBy("eid").agg(_joined_length(sep).alias("full_chars"))
-    return digest.join(full, "eid").select("eid", "digest", "full_chars")
+    """Per incident, the kept lines joined in order and cut to ``max_chars``, with the uncut length.
+
+    An incident's lines are dealt into buckets. Each bucket keeps its first
+    ``max_chars`` lines, and its first line carries the length of all of them.
+    """
+    n = max(max_chars, 1)
+    order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
+    bucket, incident = Window.partitionBy("eid", "__salt"), Window.partitionBy("eid")
+    heads = salted(kept_lines(evcom).select("eid", *LINE_ORDER)).select(
+        "eid", *LINE_ORDER, F.row_number().over(bucket.orderBy(*order)).alias("place"),
+        F.sum(F.length("comm") + len(sep)).over(bucket).alias("chars")).where(F.col("place") <= n)
+    full = F.sum(F.when(F.col("place") == 1, F.col("chars"))).over(incident) - len(sep)
+    head = heads.select("eid", *LINE_ORDER, full.alias("full_chars"), F.row_number().over(incident.orderBy(*order)).alias("place"))
+    return ordered_lines(head.where(F.col("place") <= n), ["eid", "full_chars"], "comm", LINE_ORDER).select(
+        "eid", F.substring(F.array_join("lines", sep), 1, max_chars).alias("digest"), "full_chars")
 
 
 def noise_pattern_stats(evcom: DataFrame, patterns: tuple[str, ...] = NOISE_PATTERNS) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import seconds_between, stamp_time
+from callboard.functions.sketches import combined_count, distinct_sketch
+from callboard.functions.stamps import hour_start, seconds_between, stamp_time
 from callboard.functions.text import address_label, cross_label
 
 
@@ -58,24 +59,12 @@ def repeat_locations(agency_event: DataFrame, common_event: DataFrame, window_s:
     )
 
 
-def approx_distinct_locations_by_zone(agency_event: DataFrame, common_event: DataFrame, method: str = "exact",
-                                      rsd: float = 0.01) -> DataFrame:
-    """Per zone, the number of distinct addresses of its calls' incidents.
+def address_sketches(agency_event: DataFrame, common_event: DataFrame) -> DataFrame:
+    """Per zone and hour of entry, a sketch of the addresses with calls; calls without a readable entry have a NULL hour."""
+    zones = agency_event.select("eid", "esz", hour_start(stamp_time("ad_ts")).alias("hour")).distinct()
+    return zones.join(incident_addresses(common_event), "eid").groupBy("esz", "hour").agg(distinct_sketch("address").alias("addresses"))
 
-    ``method="exact"`` counts (zone, address) pairs in two partially
-    aggregated steps, which always meets a relative error bound;
-    ``method="sketch"`` uses HyperLogLog++ with ``rsd``, which keeps the
-    shuffle at one sketch per zone but can miss a tight bound on small zones.
-    """
-    zones = agency_event.select("eid", "esz").distinct()
-    pairs = zones.join(incident_addresses(common_event), "eid")
-    return pairs.groupBy("esz").agg(distinct_count("address", method, rsd).alias("addresses"))
-
-
-def distinct_count(col: str, method: str, rsd: float):
-    """Distinct non-NULL values of ``col`` as a double, exactly or by HyperLogLog++."""
-    if method == "sketch":
-        return F.approx_count_distinct(col, rsd).cast("double")
-    if method == "exact":
-        return F.count_distinct(col).cast("double")
-    raise ValueError(f"unknown method {method!r}")
+
+def approx_distinct_locations_by_zone(sketches: DataFrame) -> DataFrame:
+    """Per zone, about how many distinct addresses had calls in the hours of ``sketches``."""
+    return sketches.groupBy("esz").agg(combined_count("addresses").alias("addresses"))

@@ -13,16 +13,14 @@ from callboard.functions.stamps import seconds_between, stamp_time
 from callboard.operators.collect import kept_lines
 from callboard.plans.calls import call_durations
 from callboard.plans.units import unit_arrival_delays
-
-#: The stamp that tells when a row of each source came about.
-OWN_STAMP = {"agency_event": "ad_ts", "evcom": "cdts", "un_hi": "status_ts"}
+from callboard.sources.schemas import OWN_STAMP
 
 
 def service_health(sources: dict[str, DataFrame], boards: Sequence[datetime], first_round: datetime, last_round: datetime,
                    round_s: int = 120, silence_s: int = 480) -> DataFrame:
     """Per round and source, its new rows, its latest time so far and how long it has been silent.
 
-    ``sources`` are the tables of :data:`OWN_STAMP`. ``boards``, the times of the
+    ``sources`` are tables whose rows have a stamp of their own. ``boards``, the times of the
     published boards, are judged like a source named ``board``, whose silence is
     the age of the newest board. A source that is silent for more than
     ``silence_s`` seconds, or has never said anything, raises an alarm. Rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callboard.functions.sketches import combined_count, distinct_sketch
 from callboard.functions.stamps import hour_start, seconds_between, stamp_time
 
 CALL = ("eid", "num_1", "ag_id")
@@ -206,13 +207,14 @@ def late_unit_arrivals(agency_event: DataFrame, un_hi: DataFrame, window_s: int
     return unit_arrival_delays(agency_event, un_hi, status).where(F.col("seconds_after") > window_s)
 
 
-def approx_distinct_units_hourly(un_hi: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
-    """Per agency and hour, the distinct active units (exact, or HyperLogLog++ with ``method="sketch"``)."""
-    from callboard.plans.locations import distinct_count
+def unit_sketches(un_hi: DataFrame) -> DataFrame:
+    """Per agency and hour, a sketch of the active units."""
+    return _timed(un_hi).groupBy("ag_id", hour_start("at").alias("hour")).agg(distinct_sketch("unid").alias("units"))
 
-    return _timed(un_hi).groupBy("ag_id", hour_start("at").alias("hour")).agg(
-        distinct_count("unid", method, rsd).alias("units")
-    )
+
+def approx_distinct_units(sketches: DataFrame, *by: str) -> DataFrame:
+    """Per value of the columns ``by``, about how many distinct units :func:`unit_sketches` have seen."""
+    return sketches.groupBy(*by).agg(combined_count("units").alias("units"))
 
 
 def response_time_quantiles(first_arrivals: DataFrame, accuracy: int = 100000) -> DataFrame:

@@ -1,8 +1,11 @@
 """Estimating jobs stay within their allowed error of the exact answer; their key sets are exact."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from callboard.functions.sketches import combined_count, distinct_sketch
 from callboard.jobs import reports
+from callboard.plans.units import approx_distinct_units
 from tests.compare import duck_rows
 
 # name: (number of key columns, relative tolerance, absolute tolerance)
@@ -32,3 +35,19 @@ def test_frequent_call_types_bounds(spark, sf01):
     _, rows = duck_rows(sf01, "frequent_call_types")
     got = {r.tycod: r.calls for r in reports.frequent_call_types(spark, sf01).collect()}
     assert got == {t: c for t, c in rows}
+
+
+def test_stored_sketches_combine(spark, sf01, tmp_path):
+    hourly = reports.approx_distinct_units_hourly(spark, sf01, root=str(tmp_path / "units"))
+    stored = spark.read.parquet(str(tmp_path / "units"))
+    whole = {r.ag_id: r.units for r in approx_distinct_units(stored, "ag_id").collect()}
+    _, rows = duck_rows(sf01, "approx_distinct_units_hourly")
+    assert hourly.count() == len(rows)
+    units = spark.read.parquet(f"{sf01}/un_hi.parquet").where("unid <> '' and status_ts rlike '^[0-9]{14}'")
+    exact = {r.ag_id: r.n for r in units.groupBy(F.expr("nullif(ag_id, '')").alias("ag_id")).agg(F.count_distinct("unid").alias("n")).collect()}
+    assert whole == exact
+
+
+def test_large_counts_stay_close(spark):
+    parts = spark.range(400_000).groupBy(F.col("id") % 7).agg(distinct_sketch(F.col("id") % 300_000).alias("s"))
+    assert abs(parts.agg(combined_count("s")).first()[0] / 300_000 - 1) < 0.03

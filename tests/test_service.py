@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from callboard.jobs import reports
-from callboard.plans.service import OWN_STAMP, lookback_coverage, service_health
-from callboard.sources.schemas import AGENCY_EVENT, EVCOM, UN_HI
+from callboard.plans.service import lookback_coverage, service_health
+from callboard.sources.schemas import AGENCY_EVENT, EVCOM, OWN_STAMP, UN_HI
 from callboard.sources.snapshots import publish_board
 from callboard.sources.tables import read_board
 
