@@ -6,7 +6,7 @@ from callboard.jobs import board
 from callboard.operators import collect
 from callboard.operators.ordered import semi_join_salted
 
-JOBS = ["collect_comments"]
+JOBS = ["collect_comments", "board_cycle"]
 
 
 @pytest.mark.parametrize("job", JOBS)
