@@ -6,7 +6,7 @@ from callboard.jobs import board
 from callboard.operators import collect
 from callboard.operators.ordered import semi_join_salted
 
-JOBS = ["collect_comments", "board_cycle", "board_cold_start", "board_diff", "board_snapshot_publish"]
+JOBS = ["collect_comments", "board_cycle", "board_cold_start", "board_diff", "board_snapshot_publish", "merge_comments"]
 
 
 @pytest.mark.parametrize("job", JOBS)
