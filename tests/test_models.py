@@ -16,6 +16,11 @@ def test_noise_model_learns_the_patterns(spark, sf001):
     assert held_out_auc(scored, "pattern_marked") > 0.95
 
 
+def test_noise_model_searches_each_line_once(spark, sf001):
+    scored = noise_line_model(read_table(spark, sf001, "evcom"))
+    assert "Field Event" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("left_out", [2, 9])
 def test_noise_model_finds_a_kind_it_was_not_shown(spark, sf01, left_out):
     scored = noise_line_model(read_table(spark, sf01, "evcom"), left_out).where("split = 'test'")
