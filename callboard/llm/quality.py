@@ -22,10 +22,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm.rows import hash_sample, read_table, sample_share
+from callboard.llm.rows import read_table
 
-#: Labelled documents to learn from, at most about so many.
-MAX_EXAMPLES = 20_000
 #: Documents that score less are rejected.
 CUT = 0.3
 #: Good documents each poor one is compared with, on average per good document.
@@ -108,20 +106,18 @@ def preference_pairs(examples: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Learn from the documents that ``labels`` marks 1 (good) or 0 (poor).
+                  label_col: str = "quality") -> QualityModel:
+    """Learn from all documents that ``labels`` marks 1 (good) or 0 (poor).
 
-    At most about ``max_examples`` labelled documents are read, chosen by a
-    hash of their id. The threshold lies halfway between the 98th percentile
+    The threshold lies halfway between the 98th percentile
     of the poor ones' scores and the 2nd of the good ones'. Without examples of
     both kinds every document scores one half. NULL ids and labels are ignored.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("mark")).where("id is not null and mark in (0, 1)")
-    share = sample_share(marks.count(), max_examples)
-    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(hash_sample(F.col("id"), share))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = (
-        chosen.select("id", features(F.col("text")).alias("x"))
-        .join(marks.where(hash_sample(F.col("id"), share)), "id")
+        texts.select("id", features(F.col("text")).alias("x"))  # the shuffle of the join carries no texts
+        .join(marks, "id")
         .select("id", "x", (F.col("mark") == 1).alias("good"))
         .persist()
     )
