@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from callboard.llm import quality
 
 
@@ -27,3 +28,11 @@ def corpus(spark, n):
 def test_no_label_is_left_out(spark, learned_from):
     quality.learn_quality(*corpus(spark, 21_000))
     assert learned_from == [21_000]
+
+
+def test_the_quality_stage_leaves_out_held_out_labels_alone(spark, learned_from, tmp_path):
+    docs, labels = corpus(spark, 27_000)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    assert learned_from == [docs.where(~quality.held_out()).count()]
+    assert learned_from[0] > 20_000
