@@ -248,19 +248,22 @@ def incident_text(evcom: DataFrame, config: BoardConfig = BoardConfig()) -> Data
     )
 
 
+def _text_at(at: Column, config: BoardConfig) -> Column:
+    """The text of an incident's ``lines`` that are visible at the stamp ``at``, joined and capped; NULL if there is none."""
+    seen = F.filter("lines", lambda e: e["c14"] <= at)
+    joined = F.array_join(F.transform(seen, lambda e: e["comm"]), config.separator)
+    return F.when(F.size(seen) > 0, F.substring(joined, 1, config.max_chars))
+
+
 def _with_comments(rows: DataFrame, evcom: DataFrame, first: datetime, config: BoardConfig) -> DataFrame:
     """Adds ``comments``: the incident's kept lines visible at tick ``com_i``, joined and capped.
 
     ``com_i`` becomes NULL where there is no such line. Each row meets its
     incident's capped line array once (a join on eid) and keeps only the joined text.
     """
-    text = incident_text(evcom, config)
-    tt = _tick_text(first, F.col("com_i"), config.tick_s)
-    seen = rows.join(text, "eid", "left").withColumn("lines", F.filter("lines", lambda e: e["c14"] <= tt))
-    some = F.coalesce(F.size("lines") > 0, F.lit(False))
-    joined = F.array_join(F.transform("lines", lambda e: e["comm"]), config.separator)
-    return seen.withColumn("comments", F.when(some, F.substring(joined, 1, config.max_chars))).withColumn(
-        "com_i", F.when(some, F.col("com_i"))).drop("lines")
+    at = _tick_text(first, F.col("com_i"), config.tick_s)
+    seen = rows.withColumn("at", at).join(incident_text(evcom, config), "eid", "left").withColumn("comments", _text_at(F.col("at"), config))
+    return seen.withColumn("com_i", F.when(F.col("comments").isNotNull(), F.col("com_i"))).drop("lines", "at")
 
 
 def _board_rows(states: DataFrame, *leading: Column) -> DataFrame:
@@ -371,16 +374,22 @@ def board_change_feed(sources: Sources, first: datetime, last: datetime, config:
     window the row holds until it expires, which is one more change at a known
     tick. ``row`` columns are the new row for inserted and updated calls and the
     last row for removed ones; ``changed_columns`` names the updated columns in
-    board order. The first tick is compared with the empty board.
+    board order. The first tick is compared with the empty board. Rows get their
+    comments once they stand beside the row before, so no text is sorted.
     """
     sources = replay_slice(sources, first, last, config)
-    states = _with_comments(replay_states(sources, first, last, config), sources.evcom, first, config)
+    states = replay_states(sources, first, last, config)
     others = [c for c in BOARD_COLUMNS if c not in CALL_KEY]
-    row = F.struct(*[F.col(c) if c in ("comments", "unit_count") else F.col(f"row.{c}").alias(c) for c in others])
+    row = F.struct("com_i", "unit_count", *[F.col(f"row.{c}").alias(c) for c in others if c not in ("comments", "unit_count")])
     on_board = F.col("present") & (F.col("i") <= F.col("i_kept"))
     by_tick = Window.partitionBy(*CALL_KEY).orderBy("i")
     steps = states.select(*CALL_KEY, "i", "i_last", "i_kept", F.when(on_board, row).alias("new")).withColumn(
         "old", F.lag("new").over(by_tick))
+    for side in ("new", "old"):
+        steps = steps.withColumn(f"{side}_at", _tick_text(first, F.col(f"{side}.com_i"), config.tick_s))
+    steps = steps.join(incident_text(sources.evcom, config), "eid", "left")
+    for side in ("new", "old"):
+        steps = steps.withColumn(side, F.col(side).withField("comments", _text_at(F.col(f"{side}_at"), config)).dropFields("com_i"))
     expires = (F.col("i") == F.col("i_last")) & F.col("new").isNotNull() & (F.col("i_kept") + 1 < tick_count(first, last, config.tick_s))
     gone = F.struct((F.col("i_kept") + 1).alias("i"), F.col("new").alias("old"), F.lit(None).cast(steps.schema["new"].dataType).alias("new"))
     changes = steps.select(*CALL_KEY, F.explode(F.array_compact(F.array(

@@ -7,7 +7,7 @@ import pytest
 
 from callboard.config import BoardConfig
 from callboard.plans.cycle import empty_board, refresh
-from callboard.plans.replay import board_size_by_tick, boards_by_tick, replay_board, sources_as_of
+from callboard.plans.replay import board_change_feed, board_size_by_tick, boards_by_tick, replay_board, sources_as_of
 from callboard.plans.resume import resume_board
 from callboard.sources.schemas import AGENCY_EVENT, BOARD, COMMON_EVENT, EVCOM, UN_HI
 from callboard.sources.snapshots import publish_board
@@ -157,3 +157,12 @@ def test_resume_counts_units_only_for_an_agency_with_a_call(spark):
     got = resume_board(spark, src, root, until).collect()
     assert {r.eid: r.unit_count for r in got} == {1: None, 2: 1}
     assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+
+
+def test_change_feed_compares_rows_before_they_get_their_text(spark, sf001, request):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.debug.maxToStringFields"))
+    first = datetime(2026, 3, 14, 9, 0)
+    feed = board_change_feed(read_sources(spark, sf001), first, first + timedelta(hours=1))
+    plan = feed._jdf.queryExecution().analyzed().toString()  # the last step stands first
+    assert 0 < plan.rindex("array_join") < plan.index("lag(new")
