@@ -285,30 +285,39 @@ def replay_board(sources: Sources, first: datetime, last: datetime, config: Boar
     return _board_rows(_with_comments(final, sources.evcom, first, config))
 
 
+def board_spans(
+    sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig(), from_tick: datetime | None = None
+) -> DataFrame:
+    """Every row of the boards from ``from_tick`` (default ``first``) to ``last``, once, with the ticks
+    from ``tick`` through ``until`` after which it is on the board.
+
+    Inside its 25-minute window a call has one row per tick; the row that it
+    holds from then until it expires is one more, however long the retention.
+    """
+    sources = replay_slice(sources, first, last, config)
+    n = tick_count(first, last, config.tick_s)
+    i_from = 0 if from_tick is None else int((from_tick - first).total_seconds()) // config.tick_s
+    held = F.when(F.col("i") == F.col("i_last"), F.least("i_kept", F.lit(n - 1))).otherwise(F.col("i"))
+    states = replay_states(sources, first, last, config).where(F.col("present") & (F.col("i") <= F.col("i_kept"))).withColumn(
+        "i_until", held).where(F.col("i_until") >= i_from)
+    since = F.greatest("i", F.lit(i_from))
+    return _board_rows(_with_comments(states, sources.evcom, first, config),
+                       _tick_text(first, since, config.tick_s).alias("tick"), _tick_text(first, F.col("i_until"), config.tick_s).alias("until"))
+
+
 def boards_by_tick(
     sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig(), from_tick: datetime | None = None
 ) -> DataFrame:
     """The board after every tick from ``from_tick`` (default ``first``) to ``last``, with a ``tick`` column.
 
     A call contributes at most one row per tick for as long as it is on the
-    board, bounded by the retention.
+    board, bounded by the retention. :func:`board_spans` holds the same boards in fewer rows.
     """
-    sources = replay_slice(sources, first, last, config)
-    states = _with_comments(replay_states(sources, first, last, config), sources.evcom, first, config)
     n = tick_count(first, last, config.tick_s)
-    i_from = 0 if from_tick is None else int((from_tick - first).total_seconds()) // config.tick_s
-    retention_ticks = config.retention_min * 60 // config.tick_s + 1
-    # Inside its window a call has one state row per tick; after the window its last state holds.
-    hold_until = F.least(F.col("i") + F.lit(retention_ticks), F.lit(n - 1))
-    spans = states.withColumn(
-        "q", F.explode(F.when(F.col("i") == F.col("i_last"), F.sequence("i", hold_until)).otherwise(F.array("i")))
-    )
-    qt = _tick_text(first, F.col("q"), config.tick_s)
-    cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("q"), config.tick_s)))
-    on_board = spans.where(
-        (F.col("q") >= i_from) & F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff, F.lit(False))
-    )
-    return _board_rows(on_board, qt.alias("tick"))
+    ticks = F.array(*[F.lit(stamp_text(first + timedelta(seconds=i * config.tick_s))) for i in range(n)])
+    on_board = F.filter(ticks, lambda t: (t >= F.col("tick")) & (t <= F.col("until")))
+    return board_spans(sources, first, last, config, from_tick).select(
+        F.explode(on_board).alias("tick"), *BOARD_COLUMNS)
 
 
 def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from callboard.config import BoardConfig
 from callboard.functions.stamps import cutoff_text, stamp_text, stamp_time
-from callboard.plans.replay import boards_by_tick
+from callboard.plans.replay import board_spans
 from callboard.sources.schemas import BOARD, OWN_STAMP, SOURCE_SCHEMAS
 from callboard.sources.tables import Sources
 from callboard.sources.workspace import list_children, path_exists, remove_own
@@ -169,8 +169,8 @@ class BoardStream:
         new = {r[TABLE_TAG]: stamp_text(r["latest"]) for r in seen}
         return {t: max(filter(None, (before[t], new.get(t))), default=None) for t in OWN_STAMP}
 
-    # Boards: a folder holds the boards of the ticks a batch published, sorted by their ``tick`` column,
-    # so a tick's row groups are found from parquet statistics.
+    # Boards: a folder holds the boards of the ticks a batch published. A row that stays on the board is
+    # stored once, with the first and last of its ticks, so a folder grows with the calls and not with their stay.
 
     def _start(self, done: Progress) -> datetime:
         """The last published tick, whose board later rows may still change."""
@@ -186,8 +186,8 @@ class BoardStream:
         if upto < start:
             return
         sources = self.landed_sources(done.landed, self._entered_from(start))
-        boards = boards_by_tick(sources, self.first, upto, self.config, from_tick=start)
-        boards.sortWithinPartitions("tick").write.mode("overwrite").parquet(self._make(folder))
+        boards = board_spans(sources, self.first, upto, self.config, from_tick=start)
+        boards.write.mode("overwrite").option("compression", "zstd").parquet(self._make(folder))
         oldest = cutoff_text(start, self.config.retention_min)
         done.boards = [b for b in done.boards if b[2] >= oldest] + [(folder, stamp_text(start), stamp_text(upto))]
 
@@ -197,8 +197,9 @@ class BoardStream:
         found = [folder for folder, start, end in self.progress()[1].boards if start <= label <= end]
         if not found:
             return self.spark.createDataFrame([], BOARD)
-        boards = self.spark.read.schema(StructType(BOARD.fields[:]).add("tick", StringType())).parquet(f"{self.root}/{found[-1]}")
-        return boards.where(F.col("tick") == F.lit(label)).select(*BOARD.fieldNames())
+        boards = self.spark.read.schema(StructType(BOARD.fields[:]).add("tick", StringType()).add("until", StringType())).parquet(
+            f"{self.root}/{found[-1]}")
+        return boards.where(F.lit(label).between(F.col("tick"), F.col("until"))).select(*BOARD.fieldNames())
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         name, done = self.progress(before=batch_id)

@@ -7,7 +7,7 @@ import pytest
 
 from callboard.config import BoardConfig
 from callboard.plans.cycle import empty_board, refresh
-from callboard.plans.replay import board_change_feed, board_size_by_tick, boards_by_tick, replay_board, sources_as_of
+from callboard.plans.replay import board_change_feed, board_size_by_tick, board_spans, boards_by_tick, replay_board, sources_as_of
 from callboard.plans.resume import resume_board
 from callboard.sources.schemas import AGENCY_EVENT, BOARD, COMMON_EVENT, EVCOM, UN_HI
 from callboard.sources.snapshots import publish_board
@@ -166,3 +166,10 @@ def test_change_feed_compares_rows_before_they_get_their_text(spark, sf001, requ
     feed = board_change_feed(read_sources(spark, sf001), first, first + timedelta(hours=1))
     plan = feed._jdf.queryExecution().analyzed().toString()  # the last step stands first
     assert 0 < plan.rindex("array_join") < plan.index("lag(new")
+
+
+def test_a_row_that_stays_on_the_board_is_stored_once(spark, sf001):
+    first = datetime(2026, 3, 14, 9, 0)
+    spans = board_spans(read_sources(spark, sf001), first, first + timedelta(hours=3))
+    rows = Counter((r.eid, r.num_1, r.ad_ts) for r in spans.collect())
+    assert 0 < max(rows.values()) <= 13  # a call's ticks within 25 minutes
