@@ -20,3 +20,11 @@ def test_recent_comments_need_no_broadcast(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(collect, "semi_join_salted", noted)
     getattr(board, job)(spark, sf001)
     assert joined and all("BroadcastHashJoin" not in df._jdf.queryExecution().toString() for df in joined)
+
+
+def test_staged_results_are_merged_without_a_broadcast(spark, sf001, monkeypatch):
+    published = []
+    publish = board.publish_board
+    monkeypatch.setattr(board, "publish_board", lambda df, *args: (published.append(df), publish(df, *args)))
+    board.board_cycle(spark, sf001)
+    assert published and all("BroadcastHashJoin" not in df._jdf.queryExecution().toString() for df in published)
