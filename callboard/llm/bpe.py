@@ -33,7 +33,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 LATER_SCRIPTS = regex.compile("[԰-\U0010ffff]")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Bytes of text whose distinct pieces form one trie, and encoded stretches in each half of a worker's memo.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 MEMO_PIECES = 150_000
 
 

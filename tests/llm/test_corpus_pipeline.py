@@ -1,6 +1,10 @@
 """The corpus pipeline and its stages, on documents made up for the test."""
 
 import random
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callboard.sources.workspace import run_dir
@@ -49,3 +53,15 @@ def test_every_stage_takes_effect(spark):
 def test_no_documents(spark):
     folder = corpus(spark, [])
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_the_encoder_gets_small_batches(spark, monkeypatch):
+    @F.arrow_udf("array<int>")
+    def rows_in_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([[len(texts)]] * len(texts), pa.list_(pa.int32()))
+
+    monkeypatch.setattr(corpus_pipeline.bpe, "encode", lambda text, vocabulary: rows_in_batch(text))
+    docs = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    rows = corpus_pipeline.encode_texts(spark, docs, "").selectExpr("count(*)", "max(tokens[0])").first()
+    assert rows[0] == 2000 and rows[1] <= 500
