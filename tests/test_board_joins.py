@@ -28,3 +28,11 @@ def test_staged_results_are_merged_without_a_broadcast(spark, sf001, monkeypatch
     monkeypatch.setattr(board, "publish_board", lambda df, *args: (published.append(df), publish(df, *args)))
     board.board_cycle(spark, sf001)
     assert published and all("BroadcastHashJoin" not in df._jdf.queryExecution().toString() for df in published)
+
+
+def test_a_cold_start_merges_without_a_broadcast(spark, sf001, monkeypatch):
+    published = []
+    publish = board.publish_board
+    monkeypatch.setattr(board, "publish_board", lambda df, *args: (published.append(df), publish(df, *args)))
+    board.board_cold_start(spark, sf001)
+    assert published and all("BroadcastHashJoin" not in df._jdf.queryExecution().toString() for df in published)
