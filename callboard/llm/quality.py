@@ -21,12 +21,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from callboard.llm.rows import read_table
 
 #: Documents that score less are rejected.
 CUT = 0.3
-#: Good documents each poor one is compared with, on average per good document.
+#: How often each document is compared with one of the other side, at least.
 ROUNDS = 3
 
 KINDS = 8
@@ -86,19 +87,32 @@ class QualityModel:
         return quality_score(text)
 
 
+def numbered(examples: DataFrame, per_shard: int = 100_000) -> DataFrame:
+    """The features ``x`` of all ``examples``, shuffled and numbered by ``at`` from 0 on.
+
+    They are ordered in shards of about ``per_shard``, so no task holds them all.
+    """
+    shard = F.pmod(F.xxhash64("id"), F.lit(examples.count() // per_shard + 1))
+    sharded = examples.select("id", "x", shard.alias("shard"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each shard
+    starts = sharded.groupBy("shard").count().select("shard", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("id", "x")))
+    return sharded.withColumn("place", place).join(F.broadcast(starts), "shard").select("x", (F.col("start") + F.col("place") - 1).alias("at"))
+
+
 def preference_pairs(examples: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Feature differences ``x`` with ``won`` 1 (good minus poor) and 0 (the reverse), from ``(id, x, good)``.
 
-    Both sides are dealt at random into as many buckets as there are poor
-    documents, anew in each round, and meet within a bucket: about one pair
-    for each good document and round.
+    In each round both sides are dealt in turn into as many buckets as the
+    smaller side has documents, and meet within a bucket. So every document is
+    in a pair of each round, and meets others in the next.
     """
-    poor = examples.where("not good")
-    buckets = max(poor.count(), 1)
-    deal = F.inline(F.transform(F.sequence(F.lit(1), F.lit(rounds)), lambda r: F.struct(
-        r.alias("round"), F.pmod(F.xxhash64("id", "good", r), F.lit(buckets)).alias("bucket"))))
-    good = examples.where("good").select("x", deal).withColumnRenamed("x", "better")
-    pairs = good.join(poor.select(F.col("x").alias("worse"), deal), ["round", "bucket"])
+    good, poor = examples.where("good"), examples.where("not good")
+    buckets = F.lit(max(min(good.count(), poor.count()), 1))
+    turns = F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round")
+    better = numbered(good).select(F.col("x").alias("better"), "at", turns).withColumn("bucket", (F.col("at") + F.col("round")) % buckets)
+    worse = numbered(poor).select(F.col("x").alias("worse"), "at", turns).withColumn("bucket", F.col("at") % buckets)
+    pairs = better.drop("at").join(worse.drop("at"), ["round", "bucket"])
     ahead = F.zip_with("better", "worse", lambda a, b: a - b)
     behind = F.zip_with("worse", "better", lambda a, b: a - b)
     return pairs.select(F.inline(F.array(
