@@ -185,7 +185,7 @@ def replay_states(sources: Sources, first: datetime, last: datetime, config: Boa
             c = states[k].eqNullSafe(stored[f"stored_{k}"])
             cond = c if cond is None else cond & c
         states = (
-            states.join(stored, cond, "left")
+            states.join(stored.hint("merge"), cond, "left")  # a board's keys may be too many to broadcast
             .withColumn("stored", F.col("stored_eid").isNotNull())
             .withColumn("stored_open", F.coalesce("stored_open", F.lit(False)))
             .drop(*[f"stored_{k}" for k in CALL_KEY])
@@ -305,6 +305,14 @@ def board_spans(
                        _tick_text(first, since, config.tick_s).alias("tick"), _tick_text(first, F.col("i_until"), config.tick_s).alias("until"))
 
 
+def _each_tick(spans: DataFrame, first: datetime, last: datetime, config: BoardConfig) -> DataFrame:
+    """Rows with the ticks ``tick`` through ``until``, repeated for each of these ticks."""
+    n = tick_count(first, last, config.tick_s)
+    ticks = F.array(*[F.lit(stamp_text(first + timedelta(seconds=i * config.tick_s))) for i in range(n)])
+    on_board = F.filter(ticks, lambda t: (t >= F.col("tick")) & (t <= F.col("until")))
+    return spans.select(F.explode(on_board).alias("tick"), *BOARD_COLUMNS)
+
+
 def boards_by_tick(
     sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig(), from_tick: datetime | None = None
 ) -> DataFrame:
@@ -313,11 +321,7 @@ def boards_by_tick(
     A call contributes at most one row per tick for as long as it is on the
     board, bounded by the retention. :func:`board_spans` holds the same boards in fewer rows.
     """
-    n = tick_count(first, last, config.tick_s)
-    ticks = F.array(*[F.lit(stamp_text(first + timedelta(seconds=i * config.tick_s))) for i in range(n)])
-    on_board = F.filter(ticks, lambda t: (t >= F.col("tick")) & (t <= F.col("until")))
-    return board_spans(sources, first, last, config, from_tick).select(
-        F.explode(on_board).alias("tick"), *BOARD_COLUMNS)
+    return _each_tick(board_spans(sources, first, last, config, from_tick), first, last, config)
 
 
 def board_size_by_tick(sources: Sources, first: datetime, last: datetime, config: BoardConfig = BoardConfig()) -> DataFrame:
@@ -418,31 +422,40 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
                    config: BoardConfig = BoardConfig()) -> DataFrame:
     """The board after every tick from ``published_at`` + one tick to ``last``, starting from ``stored``.
 
+    :func:`resumed_spans` holds the same boards in fewer rows.
+    """
+    first = published_at + timedelta(seconds=config.tick_s)
+    return _each_tick(resumed_spans(sources, stored, published_at, last, config), first, last, config)
+
+
+def resumed_spans(sources: Sources, stored: DataFrame, published_at: datetime, last: datetime,
+                  config: BoardConfig = BoardConfig()) -> DataFrame:
+    """The rows of the boards from ``published_at`` + one tick to ``last``, starting from ``stored``, with the
+    ticks from ``tick`` through ``until`` after which they are on the board.
+
     Equals running the refresh at each of those ticks over the sources as of
     the tick, starting from the board published at ``published_at``, in one
     plan. Keys not on the stored board behave as in a replay from empty. A
     stored row keeps its own values until its key is first upserted (its own
     ``ag_id`` decides its unit count until then); it leaves when it closes or
-    expires, and a later upsert of its key inserts a new row.
+    expires, and a later upsert of its key inserts a new row. After its key's
+    last window tick a row changes no more, so one span holds the rest of its time.
     """
     first = published_at + timedelta(seconds=config.tick_s)
     n = tick_count(first, last, config.tick_s)
     sources = replay_slice(sources, first, last, config)
-    states = _with_comments(replay_states(sources, first, last, config, initial=stored), sources.evcom, first, config)
+    states = replay_states(sources, first, last, config, initial=stored)
+    shown = _with_comments(states.where("present"), sources.evcom, first, config)
+
+    def span(since: Column, until: Column) -> list[Column]:
+        return [_tick_text(first, since, config.tick_s).alias("tick"), _tick_text(first, until, config.tick_s).alias("until")]
 
     # Keys in their own rows after insertion (every epoch of a fresh key, epoch 1+ of a stored one).
-    retention_ticks = config.retention_min * 60 // config.tick_s + 1
-    hold_until = F.least(F.col("i") + F.lit(retention_ticks), F.lit(n - 1))
-    spans = states.where(~(F.col("stored") & (F.col("epoch") == 0))).withColumn(
-        "q", F.explode(F.when(F.col("i") == F.col("i_last"), F.sequence("i", hold_until)).otherwise(F.array("i")))
-    )
-    cutoff_q = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("q"), config.tick_s)))
-    fresh = _board_rows(
-        spans.where(F.col("present") & ~F.coalesce(F.col("entered_text") < cutoff_q, F.lit(False))),
-        _tick_text(first, F.col("q"), config.tick_s).alias("tick"),
-    )
+    held = F.when(F.col("i") == F.col("i_last"), F.least("i_kept", F.lit(n - 1))).otherwise(F.col("i"))
+    fresh = _board_rows(shown.where(~(F.col("stored") & (F.col("epoch") == 0)) & (F.col("i") <= F.col("i_kept"))),
+                        *span(F.col("i"), held))
 
-    # Stored rows, each with its copies, evaluated at every tick.
+    # Stored rows, each with its copies, evaluated at every tick up to their key's last one; once if it has none.
     copies = stored.groupBy(*BOARD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_key = states.groupBy(*CALL_KEY).agg(F.max("i_last").alias("k_last"), F.min("first_up").alias("k_first_up"))
     cond = None
@@ -452,10 +465,8 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
     base = copies.join(per_key.select(*[F.col(k).alias(f"pk_{k}") for k in CALL_KEY], "k_last", "k_first_up"),
                        [copies[k].eqNullSafe(F.col(f"pk_{k}")) for k in CALL_KEY], "left").drop(
         *[f"pk_{k}" for k in CALL_KEY])
-    base = base.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).withColumn(
-        "i_at", F.least(F.col("q"), F.col("k_last"))
-    )
-    st = states.select(*[F.col(k).alias(f"s_{k}") for k in CALL_KEY], F.col("i").alias("s_i"),
+    base = base.withColumn("i_at", F.explode_outer(F.sequence(F.lit(0), "k_last")))
+    st = shown.where(F.col("stored") & (F.col("epoch") == 0)).select(*[F.col(k).alias(f"s_{k}") for k in CALL_KEY], F.col("i").alias("s_i"),
                        F.struct("present", "epoch", "row", "com_i", "comments", "unit_count").alias("s"))
     joined = base.join(st, [*(base[k].eqNullSafe(st[f"s_{k}"]) for k in CALL_KEY), base["i_at"] == st["s_i"]], "left")
 
@@ -474,10 +485,12 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
 
     has_state = F.col("k_last").isNotNull()
     survived_first = F.col("xdts").isNull() | (F.col("k_first_up") == 0)
-    cutoff = time_text(F.timestamp_add("MINUTE", F.lit(-config.retention_min), _tick_time(first, F.col("q"), config.tick_s)))
-    expired = F.coalesce(stamp_prefix("ad_ts") < cutoff, F.lit(False))
+    entered = F.concat(stamp_prefix("ad_ts"), F.lit(" "))
+    kept_to = F.when(F.col("ad_ts").isNull(), n - 1).otherwise(_ticks_before(entered, first, n, config, config.retention_min) - 1)
+    since = F.coalesce("i_at", F.lit(0))
+    until = F.least(F.when(F.col("i_at") < F.col("k_last"), F.col("i_at")).otherwise(n - 1), kept_to)
     alive = F.when(has_state, (F.col("s.epoch") == 0) & F.col("s.present") & survived_first).otherwise(
-        F.col("xdts").isNull()) & ~expired
+        F.col("xdts").isNull()) & (since <= until)
     upserted = has_state & F.col("s.row").isNotNull()
     cols = []
     for c in BOARD_COLUMNS:
@@ -490,6 +503,6 @@ def resumed_boards(sources: Sources, stored: DataFrame, published_at: datetime,
             cols.append(F.col(c))
         else:
             cols.append(F.when(upserted, F.col(f"s.row.{c}")).otherwise(F.col(c)).alias(c))
-    kept = joined.where(alive).select(_tick_text(first, F.col("q"), config.tick_s).alias("tick"), *cols,
+    kept = joined.where(alive).select(*span(since, until), *cols,
                                       F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
     return kept.drop("_copy").unionByName(fresh)

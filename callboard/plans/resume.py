@@ -19,7 +19,7 @@ from pyspark.storagelevel import StorageLevel
 from callboard.config import BoardConfig
 from callboard.functions.stamps import stamp_text
 from callboard.plans.cycle import refresh
-from callboard.plans.replay import resumed_boards, sources_as_of
+from callboard.plans.replay import resumed_spans, sources_as_of
 from callboard.sources.snapshots import load_board, newest_snapshot, publish_board
 from callboard.sources.tables import Sources
 
@@ -37,7 +37,7 @@ def resume_board(spark: SparkSession, sources: Sources, root: str, until: dateti
     """Catch up from the newest complete snapshot under ``root`` to ``until``; return the last board.
 
     The missed ticks are computed in one pass per chunk of ``chunk_ticks``
-    (:func:`callboard.plans.replay.resumed_boards`), equal to refreshing at
+    (:func:`callboard.plans.replay.resumed_spans`), equal to refreshing at
     every tick. Each tick's board is then published as its own snapshot, in
     order, so a crash part-way resumes from the last finished tick. The chunk
     is persisted while its snapshots are written; a lost executor only means
@@ -51,12 +51,12 @@ def resume_board(spark: SparkSession, sources: Sources, root: str, until: dateti
         ticks = missed_ticks(last_done, until, config.tick_s)[:chunk_ticks]
         if not ticks:
             return load_board(spark, root, until)
-        boards = resumed_boards(sources, load_board(spark, root, last_done), last_done, ticks[-1], config)
+        boards = resumed_spans(sources, load_board(spark, root, last_done), last_done, ticks[-1], config)
         boards = boards.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for tick in ticks:
                 label = stamp_text(tick)
-                publish_board(boards.where(F.col("tick") == F.lit(label)).drop("tick"), root, tick)
+                publish_board(boards.where(F.lit(label).between(F.col("tick"), F.col("until"))).drop("tick", "until"), root, tick)
         finally:
             boards.unpersist()
 
